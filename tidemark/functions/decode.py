@@ -1,41 +1,59 @@
-"""Typed decoding of one image field from its wire form.
+"""Typed decoding of image fields from their wire forms, as staged projections.
 
-Each decoder returns ``(value, ok)``: the typed value, and whether a value
-that is present (not absent, not JSON null) converted. A value that does not
-convert is never guessed at: ``1.7`` is not the integer 1 and ``"abc"`` is
-not NULL-without-error.
+Each decoder turns a column holding one field's VARIANT value into a typed
+value and an ``ok`` flag (whether a present value converted). A value that
+does not convert is never guessed at: ``1.7`` is not the integer 1 and
+``"abc"`` is not NULL-without-error.
+
+Decoders are written as *stages*: a list of ``{column: expression}`` steps
+whose expressions refer to earlier steps by column name, then the final
+value and ok expressions. Computing each step in its own projection keeps
+expressions small; nesting them would copy shared sub-expressions (the
+base64 decode, the JSON type lookup) into every use.
 
 Wire forms (the ``wire_encoding`` of a declared column):
 
-============== ============================================================
-number         JSON integer (integer types) or JSON number (decimals)
-text           JSON string, kept unchanged
-json_text      JSON string holding JSON, kept unchanged
-boolean        JSON true or false
-epoch_days     JSON integer, days since 1970-01-01
-epoch_millis   JSON integer, epoch milliseconds read as a zoneless wall clock
-iso_zoned      ISO-8601 string with its zone
+=============== ===========================================================
+number          JSON integer (integer types) or JSON number (decimals)
+text            JSON string, kept unchanged
+json_text       JSON string holding JSON, kept unchanged
+boolean         JSON true or false
+epoch_days      JSON integer, days since 1970-01-01
+epoch_millis    JSON integer, epoch milliseconds read as a zoneless wall clock
+iso_zoned       ISO-8601 string with its zone
 base64_unscaled base64 of big-endian two's-complement unscaled decimal bytes
-decimal_string decimal text with at most ``scale`` places
-base64         base64 text decoded to bytes
-============== ============================================================
+decimal_string  decimal text with at most ``scale`` places
+base64          base64 text decoded to bytes
+=============== ===========================================================
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.variant import is_boolean, is_integer, is_string, json_type
-
 _DECIMAL = re.compile(r"^DECIMAL\((\d+),\s*(\d+)\)$", re.IGNORECASE)
 _EPOCH_NTZ = _dt.datetime(1970, 1, 1)
 # Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the range of Spark timestamps.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
+# Days since the epoch of 0001-01-01 and 9999-12-31.
+_MIN_DAY = -719162
+_MAX_DAY = 2932896
+_NEGATIVE_HEX = ("8", "9", "A", "B", "C", "D", "E", "F")
+
+
+@dataclass
+class Decoder:
+    """Staged decoding of one field: ``steps`` then ``value`` and ``ok``."""
+
+    steps: list[dict[str, Column]] = dc_field(default_factory=list)
+    value: Column | None = None
+    ok: Column | None = None
 
 
 def decimal_parts(spark_type: str) -> tuple[int, int] | None:
@@ -43,145 +61,150 @@ def decimal_parts(spark_type: str) -> tuple[int, int] | None:
     return (int(m.group(1)), int(m.group(2))) if m else None
 
 
-def _variant_decimal_scale(v: Column) -> Column:
-    """Scale of a JSON number held as VARIANT: 0 for integers, s for DECIMAL(p,s), NULL otherwise."""
-    t = json_type(v)
-    return (F.when(t == "BIGINT", F.lit(0))
-            .when(t.startswith("DECIMAL("),
-                  F.regexp_extract(t, r"^DECIMAL\(\d+,(\d+)\)$", 1).cast("int")))
+def epoch_millis_to_ntz(ms: Column) -> Column:
+    """Epoch milliseconds read as a zoneless wall clock (independent of the session zone)."""
+    return F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def _fits(value: Column, ok: Column) -> tuple[Column, Column]:
-    ok = ok & value.isNotNull()
-    return F.when(ok, value), ok
+def _type_is(t: Column, name: str) -> Column:
+    return F.coalesce(t == F.lit(name), F.lit(False))
 
 
-def decode_number(v: Column, spark_type: str) -> tuple[Column, Column]:
-    t = spark_type.strip().upper()
-    dec = decimal_parts(t)
+def _number(raw: str, t: str, spark_type: str) -> Decoder:
+    st = spark_type.strip().upper()
+    dec = decimal_parts(st)
+    tc = F.col(t)
     if dec is not None:
         p, s = dec
-        scale = _variant_decimal_scale(v)
-        value = F.try_variant_get(v, "$", f"decimal({p},{s})")
-        return _fits(value, F.coalesce(scale <= F.lit(s), F.lit(False)))
-    if t in ("BIGINT", "INT", "INTEGER", "SMALLINT", "TINYINT"):
-        target = {"INTEGER": "int"}.get(t, t.lower())
-        return _fits(F.try_variant_get(v, "$", target), is_integer(v))
-    if t in ("DOUBLE", "FLOAT"):
-        num = json_type(v).isin("BIGINT", "DOUBLE") | json_type(v).startswith("DECIMAL(")
-        return _fits(F.try_variant_get(v, "$", t.lower()), F.coalesce(num, F.lit(False)))
+        scale = (F.when(tc == "BIGINT", F.lit(0))
+                 .when(tc.startswith("DECIMAL("), F.regexp_extract(tc, r"^DECIMAL\(\d+,(\d+)\)$", 1).cast("int")))
+        value = F.try_variant_get(F.col(raw), "$", f"decimal({p},{s})")
+        return Decoder(value=value, ok=F.coalesce(scale <= F.lit(s), F.lit(False)))
+    if st in ("BIGINT", "INT", "INTEGER", "SMALLINT", "TINYINT"):
+        target = {"INTEGER": "int"}.get(st, st.lower())
+        return Decoder(value=F.try_variant_get(F.col(raw), "$", target), ok=_type_is(tc, "BIGINT"))
+    if st in ("DOUBLE", "FLOAT"):
+        num = tc.isin("BIGINT", "DOUBLE") | tc.startswith("DECIMAL(")
+        return Decoder(value=F.try_variant_get(F.col(raw), "$", st.lower()), ok=F.coalesce(num, F.lit(False)))
     raise ValueError(f"number wire form cannot give {spark_type}")
 
 
-def decode_text(v: Column) -> tuple[Column, Column]:
-    return _fits(F.try_variant_get(v, "$", "string"), is_string(v))
+def _simple(raw: str, t: str, json_name: str, target: str) -> Decoder:
+    return Decoder(value=F.try_variant_get(F.col(raw), "$", target), ok=_type_is(F.col(t), json_name))
 
 
-def decode_boolean(v: Column) -> tuple[Column, Column]:
-    return _fits(F.try_variant_get(v, "$", "boolean"), is_boolean(v))
+def _epoch_days(raw: str, t: str, tmp: str) -> Decoder:
+    days = f"{tmp}_days"
+    steps = [{days: F.try_variant_get(F.col(raw), "$", "int")}]
+    ok = _type_is(F.col(t), "BIGINT") & F.coalesce(F.col(days).between(_MIN_DAY, _MAX_DAY), F.lit(False))
+    return Decoder(steps, F.when(ok, F.date_from_unix_date(F.col(days))), ok)
 
 
-def decode_epoch_days(v: Column) -> tuple[Column, Column]:
-    days = F.try_variant_get(v, "$", "int")
-    ok = is_integer(v) & days.between(-719162, 2932896)
-    return _fits(F.when(ok, F.date_from_unix_date(days)), F.coalesce(ok, F.lit(False)))
+def _epoch_millis(raw: str, t: str, tmp: str) -> Decoder:
+    ms = f"{tmp}_ms"
+    steps = [{ms: F.try_variant_get(F.col(raw), "$", "bigint")}]
+    ok = _type_is(F.col(t), "BIGINT") & F.coalesce(F.col(ms).between(_MIN_MS, _MAX_MS), F.lit(False))
+    return Decoder(steps, F.when(ok, epoch_millis_to_ntz(F.col(ms))), ok)
 
 
-def epoch_millis_to_ntz(ms: Column) -> Column:
-    """Epoch milliseconds read as a zoneless wall clock (independent of the session zone)."""
-    return F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-
-
-def decode_epoch_millis(v: Column) -> tuple[Column, Column]:
-    ms = F.try_variant_get(v, "$", "bigint")
-    ok = F.coalesce(is_integer(v) & ms.between(_MIN_MS, _MAX_MS), F.lit(False))
-    return _fits(F.when(ok, epoch_millis_to_ntz(ms)), ok)
+def _iso_zoned(raw: str, t: str) -> Decoder:
+    return Decoder(value=F.try_to_timestamp(F.try_variant_get(F.col(raw), "$", "string")),
+                   ok=_type_is(F.col(t), "STRING"))
 
 
-def decode_iso_zoned(v: Column) -> tuple[Column, Column]:
-    text = F.try_variant_get(v, "$", "string")
-    return _fits(F.try_to_timestamp(text), is_string(v))
-
-
-def signed_hex_to_decimal_text(hex_digits: Column) -> Column:
-    """Decimal text of a big-endian two's-complement number given as hex digits.
+def signed_hex_steps(hex_col: str, tmp: str) -> tuple[list[dict[str, Column]], str]:
+    """Steps turning big-endian two's-complement hex digits into signed decimal text.
 
     Up to 8 bytes convert directly: the digits are sign-extended to 16 and read
     as a signed 64-bit value (``conv`` to base -10). Longer inputs are accepted
-    only when the extra leading bytes are pure sign extension.
+    only when the extra leading bytes are pure sign extension. Returns the
+    steps and the name of the column holding the text (NULL when invalid).
     """
-    n = F.length(hex_digits)
-    negative = F.substring(hex_digits, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    fill = F.when(negative, F.lit("F")).otherwise(F.lit("0"))
-    head = F.when(n > 16, F.substring(hex_digits, 1, n - 16)).otherwise(F.lit(""))
-    tail = F.when(n > 16, F.substring(hex_digits, n - 15, 16)).otherwise(hex_digits)
-    tail_negative = F.substring(F.lpad(tail, 16, fill), 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    head_ok = (head == F.repeat(fill, F.length(head))) & (tail_negative == negative)
-    text = F.conv(F.lpad(tail, 16, fill), 16, -10)
-    return F.when((n > 0) & head_ok, text)
-
-
-def scaled_decimal(digits: Column, precision: int, scale: int) -> Column:
-    """Exact DECIMAL(precision, scale) from signed integer text and a scale (no floating point)."""
+    h = F.col(hex_col)
+    n, fill, tail, text = f"{tmp}_n", f"{tmp}_fill", f"{tmp}_tail", f"{tmp}_text"
+    step1 = {n: F.length(h),
+             fill: F.when(F.substring(h, 1, 1).isin(*_NEGATIVE_HEX), F.lit("F")).otherwise(F.lit("0"))}
+    head = F.when(F.col(n) > 16, F.substring(h, 1, F.col(n) - 16)).otherwise(F.lit(""))
+    step2 = {tail: F.when(F.col(n) > 16, F.substring(h, F.col(n) - 15, 16)).otherwise(h),
+             f"{tmp}_head_ok": head == F.repeat(F.col(fill), F.greatest(F.col(n) - 16, F.lit(0)))}
+    padded = F.lpad(F.col(tail), 16, F.col(fill))
+    tail_fill = F.when(F.substring(padded, 1, 1).isin(*_NEGATIVE_HEX), F.lit("F")).otherwise(F.lit("0"))
+    valid = (F.col(n) > 0) & F.col(f"{tmp}_head_ok") & (tail_fill == F.col(fill))
+    step3 = {text: F.when(valid, F.conv(padded, 16, -10))}
+    return [step1, step2, step3], text
+
+
+def scaled_decimal_steps(digits_col: str, precision: int, scale: int, tmp: str) -> tuple[list[dict[str, Column]], Column]:
+    """Steps giving an exact DECIMAL(precision, scale) from signed integer text (no floating point)."""
+    d = F.col(digits_col)
     if scale == 0:
-        return digits.try_cast(f"decimal({precision},0)")
-    sign = F.when(digits.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    unsigned = F.regexp_replace(digits, "^-", "")
+        return [], d.try_cast(f"decimal({precision},0)")
+    unsigned, body = f"{tmp}_unsigned", f"{tmp}_body"
+    step1 = {unsigned: F.regexp_replace(d, "^-", ""), f"{tmp}_sign": F.when(d.startswith("-"), "-").otherwise("")}
     # lpad also truncates, so pad only strings that are too short.
-    body = F.when(F.length(unsigned) <= scale, F.lpad(unsigned, scale + 1, "0")).otherwise(unsigned)
-    n = F.length(body)
-    text = F.concat(sign, F.substring(body, 1, n - scale), F.lit("."), F.substring(body, n - scale + 1, scale))
-    return text.try_cast(f"decimal({precision},{scale})")
+    step2 = {body: F.when(F.length(F.col(unsigned)) <= scale, F.lpad(F.col(unsigned), scale + 1, "0"))
+             .otherwise(F.col(unsigned))}
+    b = F.col(body)
+    nb = F.length(b)
+    text = F.concat(F.col(f"{tmp}_sign"), F.substring(b, 1, nb - scale), F.lit("."),
+                    F.substring(b, nb - scale + 1, scale))
+    return [step1, step2], text.try_cast(f"decimal({precision},{scale})")
 
 
-def decode_base64_unscaled(v: Column, spark_type: str, scale: int | None) -> tuple[Column, Column]:
+def _base64_unscaled(raw: str, t: str, tmp: str, spark_type: str, scale: int | None) -> Decoder:
     dec = decimal_parts(spark_type)
     if dec is None:
         raise ValueError(f"base64_unscaled needs a DECIMAL type, not {spark_type}")
     p, s = dec
     if scale is not None and scale != s:
         raise ValueError(f"scale {scale} disagrees with {spark_type}")
-    raw = F.try_to_binary(F.try_variant_get(v, "$", "string"), F.lit("base64"))
-    digits = signed_hex_to_decimal_text(F.hex(raw))
-    return _fits(scaled_decimal(digits, p, s), is_string(v))
+    hexed = f"{tmp}_hex"
+    steps = [{hexed: F.hex(F.try_to_binary(F.try_variant_get(F.col(raw), "$", "string"), F.lit("base64")))}]
+    hex_steps, text = signed_hex_steps(hexed, tmp)
+    dec_steps, value = scaled_decimal_steps(text, p, s, tmp)
+    return Decoder(steps + hex_steps + dec_steps, value, _type_is(F.col(t), "STRING"))
 
 
-def decode_decimal_string(v: Column, spark_type: str) -> tuple[Column, Column]:
+def _decimal_string(raw: str, t: str, tmp: str, spark_type: str) -> Decoder:
     dec = decimal_parts(spark_type)
     if dec is None:
         raise ValueError(f"decimal_string needs a DECIMAL type, not {spark_type}")
     p, s = dec
-    text = F.try_variant_get(v, "$", "string")
+    text = f"{tmp}_text"
+    steps = [{text: F.try_variant_get(F.col(raw), "$", "string")}]
     places = "" if s == 0 else rf"(\.[0-9]{{1,{s}}})?"
-    shaped = F.coalesce(text.rlike(rf"^-?[0-9]+{places}$"), F.lit(False))
-    return _fits(text.try_cast(f"decimal({p},{s})"), is_string(v) & shaped)
+    shaped = F.coalesce(F.col(text).rlike(rf"^-?[0-9]+{places}$"), F.lit(False))
+    return Decoder(steps, F.col(text).try_cast(f"decimal({p},{s})"), _type_is(F.col(t), "STRING") & shaped)
 
 
-def decode_base64(v: Column) -> tuple[Column, Column]:
-    text = F.try_variant_get(v, "$", "string")
-    return _fits(F.try_to_binary(text, F.lit("base64")), is_string(v))
+def _base64(raw: str, t: str) -> Decoder:
+    return Decoder(value=F.try_to_binary(F.try_variant_get(F.col(raw), "$", "string"), F.lit("base64")),
+                   ok=_type_is(F.col(t), "STRING"))
 
 
-def decode_field(v: Column, spark_type: str, wire_encoding: str,
-                 scale: int | None = None) -> tuple[Column, Column]:
-    """Typed value and success flag of one present field value ``v``."""
+def decoder(raw: str, t: str, tmp: str, spark_type: str, wire_encoding: str,
+            scale: int | None = None) -> Decoder:
+    """Staged decoder of the VARIANT in column ``raw`` whose JSON type name is in column ``t``.
+
+    ``tmp`` prefixes the names of intermediate columns.
+    """
     enc = wire_encoding.strip().lower()
     if enc == "number":
-        return decode_number(v, spark_type)
+        return _number(raw, t, spark_type)
     if enc in ("text", "json_text"):
-        return decode_text(v)
+        return _simple(raw, t, "STRING", "string")
     if enc == "boolean":
-        return decode_boolean(v)
+        return _simple(raw, t, "BOOLEAN", "boolean")
     if enc == "epoch_days":
-        return decode_epoch_days(v)
+        return _epoch_days(raw, t, tmp)
     if enc == "epoch_millis":
-        return decode_epoch_millis(v)
+        return _epoch_millis(raw, t, tmp)
     if enc == "iso_zoned":
-        return decode_iso_zoned(v)
+        return _iso_zoned(raw, t)
     if enc == "base64_unscaled":
-        return decode_base64_unscaled(v, spark_type, scale)
+        return _base64_unscaled(raw, t, tmp, spark_type, scale)
     if enc == "decimal_string":
-        return decode_decimal_string(v, spark_type)
+        return _decimal_string(raw, t, tmp, spark_type)
     if enc == "base64":
-        return decode_base64(v)
+        return _base64(raw, t)
     raise ValueError(f"unknown wire encoding {wire_encoding!r}")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.decode import decode_field
+from tidemark.functions.decode import decoder
 from tidemark.functions.variant import field, present
 
 #: A declared schema with more columns than this is not configuration.
@@ -74,54 +74,72 @@ def spark_type_ddl(spark_type: str) -> str:
     return spark_type.strip()
 
 
-def typed_columns(image: Column, spec: TableSpec) -> list[tuple[str, Column, Column]]:
-    """(name, typed value, failed flag) per declared column of one table.
-
-    An absent field or JSON null gives NULL and no failure; a present value
-    that does not convert gives NULL and a failure.
-    """
-    out = []
-    for c in spec.columns:
-        raw = field(image, c.name)
-        value, ok = decode_field(raw, c.spark_type, c.wire_encoding, c.decimal_scale)
-        has = present(raw)
-        typed = F.when(has & ok, value).cast(spark_type_ddl(c.spark_type))
-        failed = F.coalesce(has & ~ok, F.lit(False))
-        out.append((c.name, typed, failed))
-    return out
-
-
-def decode_errors(image: Column, spec: TableSpec) -> Column:
-    """Names of declared fields whose present value failed to convert, in declared order."""
-    return F.array_compact(F.array(*[F.when(failed, F.lit(n)) for n, _, failed in typed_columns(image, spec)]))
-
-
 def image_of(op: Column = F.col("op")) -> Column:
     """The image that describes the row: ``before`` for deletes, ``after`` otherwise."""
     return F.when(op == "d", F.col("before")).otherwise(F.col("after"))
 
 
+def _decode_stages(df: DataFrame, plan: list[tuple[str, ColumnSpec, Column | None]],
+                   with_errors: bool, errors_col: str) -> DataFrame:
+    """Run staged decoders for (output name, column spec, guard) triples over column ``_img``."""
+    tmp_cols: list[str] = []
+    raws = {}
+    for i, (_, c, guard) in enumerate(plan):
+        raw = field(F.col("_img"), c.name)
+        raws[f"_r{i}"] = raw if guard is None else F.when(guard, raw)
+    df = df.select("*", *[e.alias(n) for n, e in raws.items()])
+    df = df.select("*", *[F.schema_of_variant(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(len(plan))],
+                   *[present(F.col(f"_r{i}")).alias(f"_p{i}") for i in range(len(plan))])
+    tmp_cols += list(raws) + [f"_t{i}" for i in range(len(plan))] + [f"_p{i}" for i in range(len(plan))]
+    decs = [decoder(f"_r{i}", f"_t{i}", f"_x{i}", c.spark_type, c.wire_encoding, c.decimal_scale)
+            for i, (_, c, _) in enumerate(plan)]
+    depth = max((len(d.steps) for d in decs), default=0)
+    for k in range(depth):
+        stage = {n: e for d in decs if k < len(d.steps) for n, e in d.steps[k].items()}
+        df = df.select("*", *[e.alias(n) for n, e in stage.items()])
+        tmp_cols += list(stage)
+    finals = []
+    for i, ((name, c, _), d) in enumerate(zip(plan, decs)):
+        has = F.col(f"_p{i}")
+        finals.append(F.when(has & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(name))
+        finals.append(F.coalesce(has & ~d.ok, F.lit(False)).alias(f"_f{i}"))
+        tmp_cols.append(f"_f{i}")
+    df = df.select("*", *finals)
+    if with_errors:
+        df = df.withColumn(errors_col, F.array_compact(
+            F.array(*[F.when(F.col(f"_f{i}"), F.lit(c.name)) for i, (_, c, _) in enumerate(plan)])))
+    return df.drop("_img", *tmp_cols)
+
+
 def decode_images(changes: DataFrame, spec: TableSpec, image: Column | None = None,
-                  with_errors: bool = True) -> DataFrame:
-    """Add one typed column per declared column (and ``decode_errors``) from an image."""
+                  with_errors: bool = True, names: list[str] | None = None) -> DataFrame:
+    """Add one typed column per declared column (and ``decode_errors``) decoded from an image.
+
+    An absent field or JSON null gives NULL and no failure; a present value
+    that does not convert gives NULL and its name in ``decode_errors``
+    (declared order). ``names`` limits the columns decoded.
+    """
     img = image_of() if image is None else image
-    cols = typed_columns(img, spec)
-    out = changes.select("*", *[typed.alias(n) for n, typed, _ in cols])
-    if with_errors:
-        out = out.withColumn("decode_errors", F.array_compact(
-            F.array(*[F.when(failed, F.lit(n)) for n, _, failed in cols])))
-    return out
+    cols = [c for c in spec.columns if names is None or c.name in names]
+    plan = [(c.name, c, None) for c in cols]
+    return _decode_stages(changes.withColumn("_img", img), plan, with_errors, "decode_errors")
+
 
+def with_errors_by_table(changes: DataFrame, specs: dict[tuple[str, str], TableSpec],
+                         image: Column | None = None, out: str = "decode_errors") -> DataFrame:
+    """Add ``out`` for a mixed feed: names of failed fields of each row's declared table.
 
-def errors_by_table(specs: dict[tuple[str, str], TableSpec], image: Column | None = None) -> Column:
-    """``decode_errors`` for a mixed feed: one CASE over the declared tables, NULL for others."""
+    One pass over all tables: each decoder only looks at rows of its table.
+    Rows of undeclared tables get an empty array.
+    """
     img = image_of() if image is None else image
-    expr = None
+    plan = []
     for (db, tbl), spec in sorted(specs.items()):
         cond = (F.col("db") == db) & (F.col("tbl") == tbl)
-        errs = decode_errors(img, spec)
-        expr = F.when(cond, errs) if expr is None else expr.when(cond, errs)
-    return expr if expr is not None else F.lit(None).cast("array<string>")
+        for c in spec.columns:
+            plan.append((f"_v{len(plan)}", c, cond))
+    return _decode_stages(changes.withColumn("_img", img), plan, with_errors=True, errors_col=out).drop(
+        *[name for name, _, _ in plan])
 
 
 def null_key_by_table(specs: dict[tuple[str, str], TableSpec], image: Column | None = None) -> Column:

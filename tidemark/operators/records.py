@@ -28,10 +28,14 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed value), ``_env`` (envelope) and ``record_class`` to raw records.
 
     The JSON is parsed exactly once per record; everything later reads the
-    VARIANT, which keeps the exact digits of numbers.
+    VARIANT, which keeps the exact digits of numbers. The parse (and the
+    payload unwrap) are produced by a one-element generator: predicate
+    pushdown cannot move a filter below a generator's output, whereas through
+    a plain projection it would substitute the parse into every pushed-down
+    filter term and parse each message dozens of times.
     """
-    parsed = raw.withColumn("_v", parse_value(F.col("msg_value")))
-    enveloped = parsed.withColumn("_env", unwrap_payload(F.col("_v")))
+    parsed = raw.select("*", F.inline(F.array(F.struct(parse_value(F.col("msg_value")).alias("_v")))))
+    enveloped = parsed.select("*", F.inline(F.array(F.struct(unwrap_payload(F.col("_v")).alias("_env")))))
     return enveloped.withColumn(
         "record_class", record_class(F.col("msg_value"), F.col("_v"), F.col("_env")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.decode import epoch_millis_to_ntz
 from tidemark.functions.variant import field, is_integer, json_type
-from tidemark.operators.images import decode_images, errors_by_table, image_of
+from tidemark.operators.images import decode_images, image_of, with_errors_by_table
 from tidemark.operators.state import key_json
 from tidemark.plans.common import all_changes, change_copies, spec, specs, table_changes
 from tidemark.sources.feed import read_table
@@ -47,7 +47,8 @@ def decode_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared table and column: changes whose value failed to convert, and an example."""
     table_specs = specs(spark, tables_dir)
     copies = change_copies(spark, tables_dir).where(F.col("op").isin(*ROW_OPS))
-    errs = copies.select("db", "tbl", "seq", F.explode(errors_by_table(table_specs)).alias("column_name"))
+    checked = with_errors_by_table(copies.select("db", "tbl", "seq", "op", "before", "after"), table_specs)
+    errs = checked.select("db", "tbl", "seq", F.explode("decode_errors").alias("column_name"))
     return errs.groupBy("db", "tbl", "column_name").agg(
         F.count_distinct("seq").alias("failures"), F.min("seq").alias("example_seq"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.variant import field, is_integer
-from tidemark.operators.images import decode_images, typed_columns
+from tidemark.operators.images import decode_images
 from tidemark.operators.routing import saved_position_per_table
 from tidemark.operators.skew import max_before_in_key
 from tidemark.operators.state import (keyed_entries, latest_per_key, latest_state, net_changes,
@@ -25,25 +25,26 @@ def _int_field(img: Column, name: str) -> Column:
     return F.when(is_integer(v), F.try_variant_get(v, "$", "bigint"))
 
 
-def _typed(img: Column, table, names: list[str]) -> list[Column]:
-    cols = {n: typed for n, typed, _ in typed_columns(img, table)}
-    return [cols[n].alias(n) for n in names]
+def _typed(df: DataFrame, img: Column, table, names: list[str]) -> DataFrame:
+    """Add typed columns ``names`` decoded from ``img`` by the table's declared schema."""
+    return decode_images(df, table, image=img, with_errors=False, names=names)
 
 
 def order_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of shop.orders: every row version with its position range."""
     table = spec(spark, tables_dir, "shop", "orders")
     hist = row_history(table_changes(all_changes(spark, tables_dir), "shop", "orders"), table.keys)
+    hist = _typed(hist, F.col("image"), table, ["status", "total"])
     return hist.select(_int_field(F.col("image"), "id").alias("id"), "valid_from", "valid_to", "is_current", "op",
-                       *_typed(F.col("image"), table, ["status", "total"]))
+                       "status", "total")
 
 
 def stock_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of erp.stock quantities; the hot row is split into position ranges."""
     table = spec(spark, tables_dir, "erp", "stock")
     hist = row_history(table_changes(all_changes(spark, tables_dir), "erp", "stock"), table.keys)
-    return hist.select(*_typed(F.col("image"), table, ["sku", "warehouse"]), "valid_from", "valid_to",
-                       "is_current", *_typed(F.col("image"), table, ["qty"]))
+    hist = _typed(hist, F.col("image"), table, ["sku", "warehouse", "qty"])
+    return hist.select("sku", "warehouse", "valid_from", "valid_to", "is_current", "qty")
 
 
 def order_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +83,12 @@ def order_customer_tier_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ch = all_changes(spark, tables_dir)
     customers = spec(spark, tables_dir, "shop", "customers")
-    hist = row_history(table_changes(ch, "shop", "customers"), customers.keys)
+    hist = _typed(row_history(table_changes(ch, "shop", "customers"), customers.keys), F.col("image"),
+                  customers, ["tier"])
     versions = hist.select(_int_field(F.try_parse_json("row_key"), "id").alias("customer_id"),
                            F.col("valid_from").alias("seq"),
                            F.struct(F.col("valid_from").alias("from"), F.col("valid_to").alias("to"),
-                                    _typed(F.col("image"), customers, ["tier"])[0]).alias("_ver"),
+                                    F.col("tier")).alias("_ver"),
                            F.lit(True).alias("_is_version"))
     orders = (table_changes(ch, "shop", "orders").where(F.col("op") == "c")
               .select(_int_field(F.col("after"), "customer_id").alias("customer_id"), "seq",
@@ -108,8 +110,8 @@ def stock_hourly_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = (table_changes(change_copies(spark, tables_dir), "erp", "stock")
           .where(F.col("op").isin(*ROW_OPS) & F.col("ts_ms").isNotNull()))
     img = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    rows = ch.select("seq", "op", "landed_at", "topic", "kafka_partition", "log_offset",
-                     *_typed(img, table, ["sku", "warehouse"]),
+    rows = _typed(ch, img, table, ["sku", "warehouse"])
+    rows = rows.select("seq", "op", "landed_at", "topic", "kafka_partition", "log_offset", "sku", "warehouse",
                      F.timestamp_seconds(F.floor(F.col("ts_ms") / 3_600_000) * 3600).alias("hour"),
                      F.when(F.col("op") != "d", _int_field(F.col("after"), "qty")).alias("close_qty"))
     top = latest_per_key(rows, ["sku", "warehouse", "hour"])
