@@ -74,8 +74,9 @@ def spark_type_ddl(spark_type: str) -> str:
     return spark_type.strip()
 
 
-def image_of(op: Column = F.col("op")) -> Column:
+def image_of(op: Column | None = None) -> Column:
     """The image that describes the row: ``before`` for deletes, ``after`` otherwise."""
+    op = F.col("op") if op is None else op
     return F.when(op == "d", F.col("before")).otherwise(F.col("after"))
 
 

@@ -9,7 +9,7 @@ from tidemark.operators import activity as A
 from tidemark.operators.records import distinct_positions
 from tidemark.operators.routing import MAX_SUBSCRIPTIONS
 from tidemark.operators.skew import join_small
-from tidemark.plans.common import change_copies
+from tidemark.plans.common import CHANGES_SQL, change_copies
 from tidemark.sources.feed import read_table
 
 #: Relative standard deviation asked of the distinct-count sketch.
@@ -105,3 +105,55 @@ def subscription_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                .otherwise(F.lit("ok")))
     return joined.select("subscription_id", "name", "running_status", changes.alias("changes"),
                          "last_ts_ms", finding.alias("finding"))
+
+
+#: Reference SQL: per-table activity.
+CAPTURE_ACTIVITY_SQL = CHANGES_SQL + """
+SELECT db, tbl, count(*) FILTER (op = 'c') AS n_create, count(*) FILTER (op = 'u') AS n_update,
+       count(*) FILTER (op = 'd') AS n_delete, count(*) FILTER (op = 'r') AS n_snapshot,
+       count(*) FILTER (op NOT IN ('c', 'u', 'd', 'r')) AS n_other, max(ts_ms) AS last_ts_ms, max(seq) AS last_seq
+FROM pos GROUP BY db, tbl
+"""
+
+#: Reference SQL: hourly counts per table.
+CAPTURE_ACTIVITY_HOURLY_SQL = CHANGES_SQL + """
+SELECT db, tbl, to_timestamp((ts_ms // 3600000) * 3600) AS window_start, count(*) AS changes,
+       count(*) FILTER (op = 'd') AS deletes
+FROM pos WHERE db IS NOT NULL AND tbl IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL
+"""
+
+#: Reference SQL: counts at every roll-up level.
+CHANGE_COUNTS_ROLLUP_SQL = CHANGES_SQL + """
+SELECT (3 - bit_count(grouping(db, tbl, op)::INT))::INT AS level, db, tbl, op, count(*) AS changes
+FROM pos GROUP BY ROLLUP (db, tbl, op)
+"""
+
+#: Reference SQL: activity sessions with a five-minute gap.
+ACTIVITY_SESSIONS_SQL = CHANGES_SQL + """
+, t AS (SELECT db, tbl, seq, ts_ms,
+               CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY db, tbl ORDER BY ts_ms, seq) > 300000
+                      OR lag(ts_ms) OVER (PARTITION BY db, tbl ORDER BY ts_ms, seq) IS NULL THEN 1 ELSE 0 END AS nw
+        FROM pos WHERE db IS NOT NULL AND tbl IS NOT NULL AND ts_ms IS NOT NULL),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY db, tbl ORDER BY ts_ms, seq) AS sid FROM t)
+SELECT db, tbl, min(ts_ms) AS session_start, max(ts_ms) AS session_end, count(*) AS changes
+FROM s GROUP BY db, tbl, sid
+"""
+
+#: Reference SQL: ten hottest row keys.
+HOT_KEYS_TOP_K_SQL = CHANGES_SQL + """
+, k AS (SELECT db, tbl, msg_key, count(*) AS changes FROM pos
+        WHERE db IS NOT NULL AND tbl IS NOT NULL AND msg_key IS NOT NULL GROUP BY ALL)
+SELECT (row_number() OVER (ORDER BY changes DESC, db, tbl, msg_key))::INT AS rank, db, tbl, msg_key, changes
+FROM k ORDER BY rank LIMIT 10
+"""
+
+#: Reference SQL: subscription health.
+SUBSCRIPTION_HEALTH_SQL = CHANGES_SQL + """
+, t AS (SELECT db, tbl, count(*) AS changes, max(ts_ms) AS last_ts_ms FROM pos GROUP BY db, tbl)
+SELECT s.id AS subscription_id, s.name, s.running_status, coalesce(t.changes, 0) AS changes, t.last_ts_ms,
+       CASE WHEN s.running_status = 'RUNNING' AND coalesce(t.changes, 0) = 0 THEN 'running_idle'
+            WHEN coalesce(s.running_status, '') <> 'RUNNING' AND coalesce(t.changes, 0) > 0 THEN 'not_running_active'
+            ELSE 'ok' END AS finding
+FROM capture_subscriptions s LEFT JOIN t ON s.db = t.db AND s.tbl = t.tbl
+WHERE s.deleted_at IS NULL
+"""

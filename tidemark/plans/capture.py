@@ -10,7 +10,7 @@ from tidemark.operators import routing as R
 from tidemark.operators.records import changes as decode_changes
 from tidemark.operators.routing import MAX_SUBSCRIPTIONS
 from tidemark.operators.skew import join_small
-from tidemark.plans.common import all_changes, change_copies, feed, specs
+from tidemark.plans.common import CHANGES_SQL, all_changes, change_copies, feed, specs
 from tidemark.plans.feed_health import quarantine, write_quarantine
 from tidemark.session import fresh_dir
 from tidemark.sources.change_log import (change_log_rows, read_change_log, write_audit_lines,
@@ -124,3 +124,50 @@ def capture_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
                        specs(spark, tables_dir), out)
     return read_change_log(spark, log_path).select(
         "db", "tbl", "seq", "op", "op_label", "ts_ms", "event_date", "before_json", "after_json")
+
+
+#: Reference SQL: pattern-mode capture filter.
+FILTER_CAPTURED_REGEX_SQL = CHANGES_SQL + """
+SELECT seq, db, tbl, op FROM pos
+WHERE regexp_full_match(db, '(?i)(SHOP|erp)') AND regexp_full_match(db || '.' || tbl, '(?i)(shop\\.ord.*|erp\\.stock)')
+"""
+
+#: Reference SQL: fan-out to running subscriptions.
+SUBSCRIPTION_FANOUT_SQL = CHANGES_SQL + """
+SELECT p.seq, s.id AS subscription_id, p.db, p.tbl, p.op,
+       'mysql_cdc_connector_' || s.name || '.' || s.db || '.' || s.tbl AS stream_id,
+       'mysql_cdc_' || s.name || '.' || s.db || '.' || s.tbl AS topic_prefix
+FROM pos p JOIN capture_subscriptions s ON p.db = s.db AND p.tbl = s.tbl
+WHERE s.running_status = 'RUNNING' AND s.deleted_at IS NULL
+"""
+
+#: Reference SQL: positions merged with saved ones.
+LATEST_POSITIONS_SQL = CHANGES_SQL + """
+SELECT db, tbl, max(seq) AS seq FROM (
+  SELECT db, tbl, seq FROM pos WHERE db IS NOT NULL AND tbl IS NOT NULL
+  UNION ALL SELECT db, tbl, seq FROM saved_positions) GROUP BY db, tbl
+"""
+
+#: Reference SQL: incremental run past saved positions.
+INCREMENTAL_CAPTURE_RUN_SQL = CHANGES_SQL + """
+, sv AS (SELECT db, tbl, max(seq) AS saved FROM saved_positions WHERE seq IS NOT NULL GROUP BY db, tbl),
+r AS (SELECT p.db, p.tbl, p.seq, p.op, sv.saved FROM pos p
+      LEFT JOIN sv ON p.db IS NOT DISTINCT FROM sv.db AND p.tbl IS NOT DISTINCT FROM sv.tbl
+      WHERE sv.saved IS NULL OR p.seq > sv.saved)
+SELECT db, tbl, seq, op,
+       greatest(max(seq) OVER (PARTITION BY db, tbl), coalesce(saved, max(seq) OVER (PARTITION BY db, tbl))) AS new_seq
+FROM r
+"""
+
+#: Reference SQL: the day-by-day position schedule, replayed literally.
+POSITION_SKIP_AUDIT_SQL = CHANGES_SQL + """
+, f AS (SELECT seq, any_value(db) AS db, any_value(tbl) AS tbl, CAST(min(landed_at) AS DATE) AS landed_day
+        FROM chg GROUP BY seq),
+d AS (SELECT db, tbl, landed_day, max(seq) AS mx FROM f GROUP BY ALL),
+b AS (SELECT db, tbl, landed_day,
+             max(mx) OVER (PARTITION BY db, tbl ORDER BY landed_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS blocking_seq
+      FROM d)
+SELECT f.seq, f.db, f.tbl, f.landed_day, b.blocking_seq FROM f JOIN b
+  ON f.db IS NOT DISTINCT FROM b.db AND f.tbl IS NOT DISTINCT FROM b.tbl AND f.landed_day = b.landed_day
+WHERE f.seq <= b.blocking_seq
+"""

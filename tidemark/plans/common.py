@@ -49,3 +49,37 @@ def snap_seq(spark: SparkSession, tables_dir: str) -> int | None:
     """The export's start position, a single parameter read from the snapshot table."""
     row = snapshot_position(spark, tables_dir).first()
     return None if row is None else row["snap_seq"]
+
+
+#: Reference SQL (DuckDB) for the decoded change frame, used by tests of the
+#: jobs: ``rec`` parses each landed record, ``env`` unwraps a payload object,
+#: ``chg`` keeps changes (one row per landed copy) and ``pos`` keeps one row
+#: per position, the earliest-landed copy.
+CHANGES_SQL = """
+WITH rec AS (
+  SELECT *, TRY_CAST(msg_value AS JSON) AS v FROM change_feed
+), env AS (
+  SELECT *, CASE WHEN json_type(v) = 'OBJECT' AND json_type(v, '$.payload') = 'OBJECT'
+                 THEN json_extract(v, '$.payload') ELSE v END AS e
+  FROM rec
+), chg AS (
+  SELECT topic, kafka_partition, log_offset, msg_key, landed_at,
+         CAST(json_extract(e, '$.source.seq') AS BIGINT) AS seq,
+         json_extract_string(e, '$.source.db') AS db,
+         json_extract_string(e, '$.source.table') AS tbl,
+         json_extract_string(e, '$.op') AS op,
+         CASE WHEN json_type(e, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(e, '$.source.ts_ms') AS BIGINT) END AS ts_ms,
+         CASE WHEN json_type(e, '$.before') <> 'NULL' THEN json_extract(e, '$.before') END AS before,
+         CASE WHEN json_type(e, '$.after') <> 'NULL' THEN json_extract(e, '$.after') END AS after
+  FROM env
+  WHERE json_type(v) = 'OBJECT'
+    AND coalesce(json_type(e, '$.op'), 'NULL') <> 'NULL'
+    AND coalesce(json_type(e, '$.source'), 'NULL') <> 'NULL'
+    AND json_type(e, '$.source.seq') IN ('BIGINT', 'UBIGINT')
+), pos AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY landed_at, topic, kafka_partition, log_offset) AS rn
+    FROM chg) WHERE rn = 1
+)
+"""
