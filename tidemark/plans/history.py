@@ -256,3 +256,17 @@ def apply_changes_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+
+
+def snapshot_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exported order table emitted as snapshot change records with key and JSON image.
+
+    The same function takes a JDBC read (see ``read_jdbc_partitioned``): the
+    snapshot step does not depend on where the rows come from.
+    """
+    from tidemark.sources.snapshot import snapshot_table
+
+    snap = read_table(spark, tables_dir, "order_snapshot")
+    records = snapshot_table(snap.select(*ORDER_COLUMNS, "snap_seq"), "shop", "orders", "snap_seq",
+                             key_columns=["id"])
+    return records.select("db", "tbl", "op", "seq", "row_key", F.to_json("after").alias("after_json"))
