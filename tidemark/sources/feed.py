@@ -55,7 +55,21 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     source is read with :func:`read_kafka` instead. Nullability in the data is
     not trusted: Spark reads every column as nullable.
     """
-    return spark.read.format(fmt).schema(RAW_FEED_SCHEMA).options(**(options or {})).load(path)
+    df = spark.read.format(fmt).schema(RAW_FEED_SCHEMA).options(**(options or {})).load(path)
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give parsing one task per core when the scan yields fewer input splits than cores.
+
+    JSON parsing dominates the cost of every job; a feed landed as a few large
+    files would otherwise be parsed by a few tasks. With many input splits
+    (the normal case for a large feed) this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_feed(spark: SparkSession, path: str, fmt: str = "parquet",
