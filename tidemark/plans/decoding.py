@@ -9,7 +9,7 @@ from tidemark.functions.decode import epoch_millis_to_ntz
 from tidemark.functions.variant import field, is_integer, json_type
 from tidemark.operators.images import decode_images, image_of, with_errors_by_table
 from tidemark.operators.state import key_json
-from tidemark.plans.common import all_changes, change_copies, spec, specs, table_changes
+from tidemark.plans.common import CHANGES_SQL, all_changes, change_copies, spec, specs, table_changes
 from tidemark.sources.feed import read_table
 
 ROW_OPS = ("c", "u", "d", "r")
@@ -156,3 +156,13 @@ def key_change_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                       key_by_table(table_specs, F.col("after")).alias("new_key"))
     return keyed.where(F.col("old_key").isNotNull() & F.col("new_key").isNotNull()
                        & (F.col("old_key") != F.col("new_key")))
+
+
+#: Reference SQL: status moves in order updates.
+STATUS_TRANSITION_COUNTS_SQL = CHANGES_SQL + """
+, u AS (SELECT CASE WHEN json_type(before, '$.status') = 'VARCHAR' THEN json_extract_string(before, '$.status') END AS old_status,
+               CASE WHEN json_type(after, '$.status') = 'VARCHAR' THEN json_extract_string(after, '$.status') END AS new_status
+        FROM pos WHERE db = 'shop' AND tbl = 'orders' AND op = 'u')
+SELECT old_status, new_status, count(*) AS transitions FROM u
+WHERE old_status IS DISTINCT FROM new_status GROUP BY ALL
+"""

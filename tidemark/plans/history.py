@@ -11,7 +11,7 @@ from tidemark.operators.routing import saved_position_per_table
 from tidemark.operators.skew import max_before_in_key
 from tidemark.operators.state import (keyed_entries, latest_per_key, latest_state, net_changes,
                                       row_history)
-from tidemark.plans.common import all_changes, change_copies, snap_seq, spec, specs, table_changes
+from tidemark.plans.common import CHANGES_SQL, all_changes, change_copies, snap_seq, spec, specs, table_changes
 from tidemark.plans.replicas import typed_live_table
 from tidemark.session import fresh_dir
 from tidemark.sources.feed import read_table
@@ -270,3 +270,16 @@ def snapshot_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = snapshot_table(snap.select(*ORDER_COLUMNS, "snap_seq"), "shop", "orders", "snap_seq",
                              key_columns=["id"])
     return records.select("db", "tbl", "op", "seq", "row_key", F.to_json("after").alias("after_json"))
+
+
+#: Reference SQL: shop.orders at the saved position (highest change per key, then deletes dropped).
+ORDERS_AS_OF_POSITION_SQL = CHANGES_SQL + """
+, p AS (SELECT max(seq) AS p FROM saved_positions WHERE db = 'shop' AND tbl = 'orders'),
+t AS (SELECT *, CASE WHEN op = 'd' THEN before ELSE after END AS img FROM pos
+      WHERE db = 'shop' AND tbl = 'orders' AND seq <= (SELECT p FROM p) AND op <> 't'),
+k AS (SELECT *, CASE WHEN json_type(img, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(img, '$.id') AS BIGINT) END AS id,
+             row_number() OVER (PARTITION BY CAST(json_extract(img, '$.id') AS VARCHAR) ORDER BY seq DESC) AS rn
+      FROM t WHERE coalesce(json_type(img, '$.id'), 'NULL') <> 'NULL')
+SELECT id, seq, op, CASE WHEN json_type(after, '$.status') = 'VARCHAR' THEN json_extract_string(after, '$.status') END AS status
+FROM k WHERE rn = 1 AND op <> 'd'
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.images import TableSpec, decode_images
 from tidemark.operators.state import latest_state
-from tidemark.plans.common import change_copies, spec, table_changes
+from tidemark.plans.common import CHANGES_SQL, change_copies, spec, table_changes
 
 
 def typed_live_table(changes: DataFrame, table: TableSpec, as_of: int | None = None) -> DataFrame:
@@ -86,3 +86,68 @@ def orphan_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = typed_live_table(copies, spec(spark, tables_dir, "shop", "orders")).select(
         F.col("id").alias("order_id"))
     return invoices.select("id", "order_id").join(orders, "order_id", "left_anti").select("id", "order_id")
+
+
+def live_state_sql(db: str, tbl: str, key_sql: str) -> str:
+    """Reference SQL (DuckDB) for the live rows of one table: ``live`` has row_key, seq and img.
+
+    ``key_sql`` renders the key of JSON image ``x`` as text, NULL when incomplete.
+    """
+
+    def key_of(img: str) -> str:
+        return key_sql.replace("(x,", f"({img},")
+    return CHANGES_SQL + f"""
+, t AS (SELECT * FROM pos WHERE db = '{db}' AND tbl = '{tbl}'),
+ent AS (
+  SELECT {key_of("CASE WHEN op = 'd' THEN before ELSE after END")} AS row_key, seq, op,
+         CASE WHEN op <> 'd' THEN after END AS img FROM t WHERE op <> 't'
+  UNION ALL
+  SELECT {key_of("before")}, seq, 'd', NULL FROM t
+  WHERE op = 'u' AND {key_of("before")} IS NOT NULL
+    AND {key_of("before")} IS DISTINCT FROM {key_of("after")}
+),
+top AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) AS rn FROM ent WHERE row_key IS NOT NULL)
+  WHERE rn = 1),
+live AS (SELECT * FROM top WHERE op <> 'd'
+         AND seq > coalesce((SELECT max(seq) FROM t WHERE op = 't'), -9223372036854775808))
+"""
+
+
+def _json_int(path: str) -> str:
+    return (f"CASE WHEN json_type(img, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract(img, '{path}') AS BIGINT) END")
+
+
+def _json_str(path: str) -> str:
+    return f"CASE WHEN json_type(img, '{path}') = 'VARCHAR' THEN json_extract_string(img, '{path}') END"
+
+
+_ID_KEY = "CASE WHEN coalesce(json_type(x, '$.id'), 'NULL') <> 'NULL' THEN '{\"id\":' || CAST(json_extract(x, '$.id') AS VARCHAR) || '}' END"
+_STOCK_KEY = ("CASE WHEN coalesce(json_type(x, '$.sku'), 'NULL') <> 'NULL' AND coalesce(json_type(x, '$.warehouse'), 'NULL') <> 'NULL' "
+              "THEN '{\"sku\":' || CAST(json_extract(x, '$.sku') AS VARCHAR) || ',\"warehouse\":' "
+              "|| CAST(json_extract(x, '$.warehouse') AS VARCHAR) || '}' END")
+_TOTAL = ("CASE WHEN json_type(img, '$.total') = 'VARCHAR' THEN (SELECT "
+          "CAST((CAST('0x' || h AS HUGEINT) - CASE WHEN left(h, 1) IN ('8','9','A','B','C','D','E','F') "
+          "THEN CAST(1 AS HUGEINT) << (4 * length(h)) ELSE 0 END) AS DECIMAL(38,0)) / 100 "
+          "FROM (SELECT hex(try(from_base64(json_extract_string(img, '$.total')))) AS h) WHERE length(h) > 0) END")
+
+#: Reference SQL: live orders per status.
+ORDERS_STATUS_TOTALS_SQL = live_state_sql("shop", "orders", _ID_KEY) + f"""
+, typed AS (SELECT {_json_str('$.status')} AS status, {_TOTAL} AS total FROM live)
+SELECT status, count(*) AS orders, coalesce(CAST(sum(total * 100) AS BIGINT), 0) AS total_cents,
+       count(*) FILTER (total IS NULL) AS null_totals
+FROM typed GROUP BY status
+"""
+
+#: Reference SQL: live cart rows after truncates.
+LIVE_CART_TMP_SQL = live_state_sql("shop", "cart_tmp", _ID_KEY) + f"""
+SELECT {_json_int('$.id')} AS id, seq, {_json_str('$.session')} AS session FROM live
+"""
+
+#: Reference SQL: live stock per warehouse.
+STOCK_BY_WAREHOUSE_SQL = live_state_sql("erp", "stock", _STOCK_KEY) + f"""
+, typed AS (SELECT {_json_str('$.warehouse')} AS warehouse, {_json_int('$.qty')} AS qty FROM live)
+SELECT warehouse, count(*) AS skus, coalesce(sum(qty), 0) AS qty_sum, count(*) FILTER (qty IS NULL) AS bad_qty
+FROM typed GROUP BY warehouse
+"""
