@@ -48,3 +48,9 @@ REPLICA_CASES = [
 def test_replicas_match_reference_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_moved_stock_rows_at_larger_scale(spark):
+    """sf0.1 has updates that move stock rows between warehouses; sf0.01 has none."""
+    tables = data_dir("sf0.1")
+    assert_same(replicas.stock_by_warehouse(spark, tables), duck(tables), replicas.STOCK_BY_WAREHOUSE_SQL)
