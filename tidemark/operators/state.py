@@ -16,6 +16,7 @@ Rules shared by every state operator:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ def key_json(image: Column, keys: list[str]) -> Column:
     return F.when(complete, F.to_json(F.struct(*[p.alias(k) for p, k in zip(parts, keys)])))
 
 
-def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None) -> DataFrame:
+def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None,
+                  with_truncates: bool = False) -> DataFrame:
     """One entry per (row key, position): the change itself plus implied deletes.
 
     ``keys`` is a list of key field names, or a function from an image column
@@ -41,8 +43,9 @@ def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None) -> D
 
     Output: db, tbl, row_key, seq, op, image (the after image, NULL for
     deletes), implied (true for the delete half of a key-moving update) and
-    the ``carry`` columns. Truncates and changes without a complete key give
-    no entry; see :func:`truncations`.
+    the ``carry`` columns. Changes without a complete key give no entry;
+    truncates give none either, unless ``with_truncates``, which keeps them
+    as entries with a NULL row key and op ``t``.
     """
     carry = [c for c in (carry or []) if c in changes.columns]
     key_of = keys if callable(keys) else (lambda img: key_json(img, keys))
@@ -57,10 +60,13 @@ def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None) -> D
     implied = F.when(moved, F.struct(before_key.alias("row_key"), F.lit("d").alias("op"),
                                      F.lit(None).cast("variant").alias("image"),
                                      F.lit(True).alias("implied")))
-    exploded = (changes.where(F.col("op") != "t")
-                .select("db", "tbl", "seq", *carry,
-                        F.explode(F.array(main.cast(entry), implied.cast(entry))).alias("_e")))
-    return (exploded.where(F.col("_e").isNotNull() & F.col("_e.row_key").isNotNull())
+    source = changes if with_truncates else changes.where(F.col("op") != "t")
+    exploded = source.select("db", "tbl", "seq", *carry,
+                             F.explode(F.array(main.cast(entry), implied.cast(entry))).alias("_e"))
+    keep = F.col("_e.row_key").isNotNull()
+    if with_truncates:
+        keep = keep | (F.col("_e.op") == "t")
+    return (exploded.where(F.col("_e").isNotNull() & keep)
             .select("db", "tbl", F.col("_e.row_key").alias("row_key"), "seq",
                     F.col("_e.op").alias("op"), F.col("_e.image").alias("image"),
                     F.col("_e.implied").alias("implied"), *carry))
@@ -100,15 +106,26 @@ def latest_state(changes: DataFrame, keys: list[str], as_of: int | Column | None
     """The table's contents now, or at an inclusive position ``as_of``.
 
     Picks the last entry per (db, tbl, row key) and only then drops deletes
-    (unless ``keep_deletes``, which keeps them as markers). Output columns:
-    db, tbl, row_key, seq, op, image, implied and ``carry``.
+    (unless ``keep_deletes``, which keeps them as markers). Truncates travel
+    in the same pass as entries with a NULL row key, so the input is read
+    once; the per-table truncate positions (one row per table) are then
+    joined back. Output columns: db, tbl, row_key, seq, op, image, implied
+    and ``carry``.
     """
     if as_of is not None:
         changes = changes.where(F.col("seq") <= as_of)
     carry = list(carry or []) + [c for c in TIE_BREAK if c in changes.columns]
-    entries = keyed_entries(changes, keys, carry=carry)
-    state = latest_per_key(entries, ["db", "tbl", "row_key"])
-    state = apply_truncations(state, truncations(changes))
+    entries = keyed_entries(changes, keys, carry=carry, with_truncates=True)
+    # The state (one row per key, far smaller than the log) is kept in
+    # executor storage so that both uses below read it instead of parsing the
+    # log twice; a lost executor's blocks are recomputed from lineage.
+    top = latest_per_key(entries, ["db", "tbl", "row_key"]).persist(StorageLevel.MEMORY_AND_DISK)
+    truncs = top.groupBy("db", "tbl").agg(
+        F.max(F.when(F.col("row_key").isNull(), F.col("seq"))).alias("trunc_seq"))
+    joined = top.join(truncs, on=["db", "tbl"], how="left")
+    keep = (F.when(F.col("row_key").isNull(), F.lit(False))
+            .otherwise(F.col("trunc_seq").isNull() | (F.col("seq") > F.col("trunc_seq"))))
+    state = joined.where(keep).drop("trunc_seq")
     if not keep_deletes:
         state = state.where(F.col("op") != "d")
     return state
