@@ -27,6 +27,16 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters and expressions read instead of computing them again.
+
+    A generator of one row stands between them, through which Spark moves no
+    expression; without it, an array could be computed anew for each element.
+    """
+    made = F.explode(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))).alias("made")
+    return df.select("*", made).select(*df.columns, "made.*")
+
+
 def document_key() -> Column:
     """The document's id as a number that is never null.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import computed_once
+
 #: Rule name and the condition on the measurements under which a document fails
 #: it. The position in the list is the rule's bit; new rules go to the end.
 RULES = [
@@ -78,10 +80,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.expr("""
         aggregate(places, named_struct('n', 0L, 'last', -3L),
                   (a, p) -> named_struct('n', a.n + least(3L, p - a.last), 'last', p), a -> a.n)""")
-    # The generator keeps filters on the measurements above this point; pushed
-    # below, they would compute the arrays anew for each of their elements.
-    once = F.explode(F.array(F.struct(*MEASUREMENTS[:5], covered.alias("n_repeat_words"), "n_capitals")))
-    return repeated.select("record", once.alias("measured")).select("record", "measured.*")
+    return computed_once(repeated, n_repeat_words=covered).select("record", *MEASUREMENTS)
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """The operators applied to the text tables of a folder.
 
-Each function takes (spark, tables_dir) and returns one row for each row of the
-table it works on.
+Each function takes (spark, tables_dir). All but the chat samples return one row
+for each row of the table they work on.
 """
 
 from __future__ import annotations
@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chat import rotate_perspectives
 from tidemark.llm.common import read_table
 from tidemark.llm.decontamination import find_contamination, is_contaminated
+from tidemark.llm.language_model import score_texts
+from tidemark.llm.licences import scan_licences
 from tidemark.llm.line_dedup import drop_repeated_lines
+from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import find_near_duplicates
 from tidemark.llm.quality_rules import apply_policy, policy_mask, rule_ledger
@@ -57,3 +61,23 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.col("failures").bitwiseAND(F.lit(policy_mask("base"))) != 0
     return ledger.select("record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), "kept", "failures")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of each document under a model of nine tenths of them."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence statements in each document."""
+    return scan_licences(read_table(spark, tables_dir, "documents")).drop("doc")
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation as training samples from every participant's point of view."""
+    return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
