@@ -14,12 +14,12 @@ training document is used once. Scores are normalised over all units.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tidemark.llm.common import map_columns, stage
 from tidemark.llm.words import lower_words
@@ -28,16 +28,17 @@ from tidemark.llm.words import lower_words
 END = b"\n"
 SMOOTHING = 0.1
 #: Words with a unit of their own, and endings (last two bytes) with one; one more unit has the other endings.
-OWN_UNITS, ENDING_UNITS = 127, 64
+OWN_UNITS, ENDING_UNITS = 95, 48
 UNITS = OWN_UNITS + ENDING_UNITS + 1
 #: Words whose counts are sent to all tasks. The counts of all others are joined.
 COMMON_WORDS = 400_000
 PLACES, WIDTH = 4, 16
-ROUNDS, NOISE, BATCH, RATE = 2, 32, 2048, 0.1
+ROUNDS, NOISE, BATCH, RATE = 2, 24, 2048, 0.1
 
 
 def word_hash(word: bytes) -> int:
-    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+    value = xxh3_64_intdigest(word)
+    return value - (value >> 63 << 64)
 
 
 def ending(word: bytes) -> int:
@@ -75,7 +76,15 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counted: DataFrame) -> Vocabulary:
-        common = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+        # Counts in steps of a sixteenth of a doubling: the words above some step are few enough.
+        step = F.floor(16 * F.log2("n")).alias("step")
+        least, held = 0, 0
+        for row in sorted(counted.groupBy(step).agg(F.count("*").alias("words")).collect(), reverse=True):
+            held += row["words"]
+            if held > COMMON_WORDS:
+                least = row["step"] + 1
+                break
+        common = counted.where(step >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         by_ending = counted.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
         words, counts = common["word"].to_numpy(), common["n"].to_numpy()
         left = {e: [n, w] for e, n, w in zip(*(by_ending[c].to_pylist() for c in ("ending", "n", "words")))}

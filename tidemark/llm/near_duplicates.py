@@ -1,22 +1,22 @@
 """Near-duplicate documents by MinHash, odd sketches and exact confirmation.
 
 A document is its set of word shingles. Documents with equal sets form one
-class, and only one of each class is compared further. MinHash samples are used
-twice: bands of them say which classes may be similar, and all of them are
-folded into an odd sketch, a bitmap that keeps the parity of the samples on
-each bit. The population count of the XOR of two sketches estimates how many
-samples differ, most precisely for very similar sets, and rules out most
-candidates. What remains is confirmed on the full shingle sets.
-
-Within a band, every class is first compared with the smallest one only. Links
-found so join nearly all of a large group of copies; after that, only classes
-that are still in different components need further comparisons.
+class, and only one of each class is compared further. Bands of MinHash samples
+say which classes may be similar. A second family of samples, the smallest
+shingle of each bin of hashes, is folded into an odd sketch: a bitmap that keeps
+the parity of the samples on each bit. The population count of the XOR of two
+sketches estimates how many samples differ, most precisely for very similar
+sets, and rules out most candidates. What remains is confirmed on the full sets.
+
+Within a band every class is first compared with the most central one only, the
+one that shares bands with most others. That joins nearly all of a large group
+of copies. Then only classes that are still in different components are
+compared, and not if their similarities to a common centre are too far apart.
 """
 
 from __future__ import annotations
 
 from hashlib import blake2b
-from math import exp, sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,8 @@ from tidemark.llm.words import WordHashes, lower_words, mixed, shingles
 #: At a similarity of 0.85, 24 bands of 6 samples miss 1 pair in 90,000; at 0.9, 1 in 10 million.
 BANDS, BAND_SAMPLES = 24, 6
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_WORDS = 8
+#: Bins of shingle hashes, each with one sample, and 64-bit words of the bitmap.
+BINS, SKETCH_WORDS = 1024, 16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -59,23 +60,37 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Bits that are set where an odd number of samples fall."""
-    place = (mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+def odd_sketch(members: np.ndarray) -> np.ndarray:
+    """Bits on which an odd number of samples fall; the samples are the smallest member of each bin."""
+    bins = members // np.uint64(2**64 // BINS)
+    samples = members[np.flatnonzero(np.diff(bins, prepend=np.uint64(BINS)))]
+    place = (mixed(samples) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
     odd = np.bincount(place, minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def most_odd_bits(similarity: float) -> int:
-    """An XOR count that sets of at least this similarity exceed about once in a million.
+def most_odd_bits(n: Column, similarity: float) -> Column:
+    """A count that the sketches of two sets of ``n`` members exceed about once in a million.
 
-    The number of differing samples is binomial and each puts two samples on
-    the bitmap; both the number and the count stay within five deviations.
+    Sets of at least this similarity differ in a known number of samples on
+    average; the bound is five deviations above it.
     """
-    differing = SAMPLES * (1 - similarity) + 5 * sqrt(SAMPLES * similarity * (1 - similarity)) + 1
-    bits = 64 * SKETCH_WORDS
-    expected = bits / 2 * (1 - exp(-4 * differing / bits))
-    return round(expected + 5 * sqrt(expected) / 2)
+    bits, j = 64 * SKETCH_WORDS, similarity
+    union = 2 * n / (1 + j)
+    bins = BINS * (1 - F.exp(-union / BINS))
+    both = 1 - F.exp(-n / BINS)  # a differing bin has a sample from either side
+    spread = j * (1 - j) * bins * (1 - bins / union) * (1 + both) ** 2 + (1 - j) * bins * both * (1 - both)
+    differing = (1 - j) * bins * (1 + both) + 5 * F.sqrt(spread) + 2
+    odd = (1 - F.exp(-2 * differing / bits)) / 2
+    return F.least(differing, bits * odd + 5 * F.sqrt(bits * odd * (1 - odd))).cast("int")
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether two sketches, with n, most and sketch of ends a and b, can be of similar sets."""
+    counted = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS)),
+                  F.lit(0))
+    return ((F.col("n_a") >= similarity * F.col("n_b")) & (F.col("n_b") >= similarity * F.col("n_a"))
+            & (counted <= F.greatest("most_a", "most_b")))
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -92,7 +107,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 out["n_shingles"].append(len(members))
                 out["set_key"].append(None if samples is None else blake2b(members.tobytes(), digest_size=16).digest())
                 out["bands"].append(None if samples is None else band_keys(samples))
-                out["sketch"].append(None if samples is None else odd_sketch(samples))
+                out["sketch"].append(None if samples is None else odd_sketch(members))
             return {"doc": batch["doc"], "doc_id": batch["doc_id"], **out}
         return compute
 
@@ -100,19 +115,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                        "doc long, doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>")
 
 
-def _odd_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_WORDS)), F.lit(0))
-
-
-def _similar_sketches(pairs: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
-    """The pairs (a, b) whose sketches differ in at most so many bits."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("doc").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
-    return pairs.where(_odd_bits("sketch_a", "sketch_b") <= most).select("a", "b")
-
-
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least this similarity in percent."""
+    """Add to pairs (a, b) the similarity of their full shingle sets, and whether it links them."""
 
     def start():
         cache, last = WordHashes(), [None, None]
@@ -123,47 +127,66 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             return last[1]
 
         def compute(batch):
-            links = []
-            for a, b, text_a, text_b in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
+            likeness, linked = [], []
+            for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
                 ours, theirs = shingle_set(text_a, size, cache), shingle_set_of(text_b)
                 shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-                if 100 * shared >= percent * (len(ours) + len(theirs) - shared):
-                    links.append((a, b))
-            return {"a": [a for a, _ in links], "b": [b for _, b in links]}
+                union = len(ours) + len(theirs) - shared
+                likeness.append(shared / union)
+                linked.append(100 * shared >= percent * union)
+            return {"a": batch["a"], "b": batch["b"], "likeness": likeness, "linked": linked}
         return compute
 
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return map_columns(pairs.select("a", "b", "text_a", "text_b"), start, "a long, b long")
+    return map_columns(pairs.select("a", "b", "text_a", "text_b"), start,
+                       "a long, b long, likeness double, linked boolean")
+
+
+def _ends(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add n, most and sketch of both ends of the pairs (a, b)."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc").alias(end), *[
+            F.col(c).alias(f"{c}_{end}") for c in ("n", "most", "sketch")]), end)
+    return pairs
 
 
-def leader_pairs(banded: DataFrame) -> DataFrame:
-    """(a, b): each class with the smallest class of every band it is in."""
-    leaders = (banded.groupBy("band").agg(F.min("doc").alias("b"), F.count("*").alias("n"))
-               .where("n > 1").select("band", "b"))
-    return (banded.join(leaders, "band").where("doc != b")
-            .select(F.col("doc").alias("a"), "b").distinct())
+def centre_pairs(shared: DataFrame) -> DataFrame:
+    """(a, b): each class with the most central class of every band it is in."""
+    central = shared.groupBy("doc").agg(F.sum("n_band").alias("weight"))
+    centres = (shared.join(central, "doc").groupBy("band")
+               .agg(F.max(F.struct("weight", "doc")).alias("centre")).select("band", F.col("centre.doc").alias("b")))
+    return shared.join(centres, "band").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
 
 
-def open_pairs(banded: DataFrame, labels: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
-    """(a, b): similar sketches within a band whose classes are in different components.
+def open_pairs(shared: DataFrame, compared: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): classes of one band that may be similar and are not yet in one component.
 
     In each band the classes outside the most frequent component are compared
-    with all others, so a large joined group is not compared within itself.
+    with all others. Jaccard distance is a metric: two classes whose
+    similarities to a common centre differ by more than a link allows are no link.
     """
-    labelled = banded.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    counts = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed_bands = (counts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("k"))
-                   .where("k > 1").select("band", F.col("main.component").alias("main")))
-    members = stage(labelled.join(mixed_bands, "band").join(sketches, "doc"), "open-bands")
-    one = members.where("component != main").select(
-        "band", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"))
-    other = members.select("band", F.col("doc").alias("b"), F.col("component").alias("of_b"), "main",
-                           F.col("sketch").alias("sketch_b"))
-    return (one.join(other, "band")
-            .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") > F.col("b")))
-                   & (_odd_bits("sketch_a", "sketch_b") <= most))
-            .select("a", "b").distinct())
+    labelled = (shared.join(components(compared.where("linked")), "doc", "left")
+                .withColumn("component", F.coalesce("component", "doc")))
+    counts = labelled.groupBy("band", "component").agg(F.count("*").alias("n_members"))
+    main = (counts.groupBy("band").agg(F.max(F.struct("n_members", "component")).alias("main"), F.count("*").alias("k"))
+            .where("k > 1").select("band", F.col("main.component").alias("main")))
+    nearest = (compared.select(F.col("a").alias("doc"), "likeness", F.col("b").alias("centre"))
+               .union(compared.select("b", F.lit(1.0), "b").distinct())
+               .groupBy("doc").agg(F.max(F.struct("likeness", "centre")).alias("near")))
+    members = stage(labelled.join(main, "band").join(sketches, "doc").join(nearest, "doc", "left")
+                    .select("band", "doc", "component", "main", "n", "most", "sketch", "near.centre", "near.likeness"), "open-bands")
+
+    def side(end: str) -> DataFrame:
+        return members.select("band", *[F.col(c).alias(f"{c}_{end}") for c in members.columns if c != "band"])
+
+    too_far = ((F.col("centre_a") == F.col("centre_b"))
+               & (F.abs(F.col("likeness_a") - F.col("likeness_b")) > 1 - similarity + 1e-9))
+    return (side("a").where("component_a != main_a").join(side("b"), "band")
+            .where((F.col("component_a") != F.col("component_b"))
+                   & ((F.col("component_b") == F.col("main_b")) | (F.col("doc_a") > F.col("doc_b")))
+                   & ~F.coalesce(too_far, F.lit(False)) & may_be_similar(similarity))
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -195,17 +218,19 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
     read = stage(signatures(docs, size), "signatures")
     classes = stage(read.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first")), "classes")
     firsts = read.join(classes.select("set_key", F.col("first").alias("doc")), ["set_key", "doc"], "left_semi")
-    sketches = firsts.select("doc", "sketch").dropDuplicates(["doc"])
-    banded = stage(firsts.select("doc", F.explode("bands").alias("band")), "bands")
+    sketches = firsts.select("doc", F.col("n_shingles").alias("n"), "sketch",
+                             most_odd_bits(F.col("n_shingles"), percent / 100).alias("most")).dropDuplicates(["doc"])
+    banded = firsts.select("doc", F.explode("bands").alias("band"))
+    shared = stage(banded.join(banded.groupBy("band").agg(F.count("*").alias("n_band")).where("n_band > 1"), "band"),
+                   "shared-bands")
     texts = docs.select(document_key().alias("doc"), "text")
-    most = most_odd_bits(percent / 100)
 
-    pairs = stage(_similar_sketches(leader_pairs(banded), sketches, most), "leader-pairs")
-    links = stage(confirm(pairs, texts, size, percent), "links")
-    further = stage(open_pairs(banded, components(links), sketches, most)
-                    .join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    pairs = stage(_ends(centre_pairs(shared), sketches).where(may_be_similar(percent / 100)).select("a", "b"), "centre-pairs")
+    compared = stage(confirm(pairs, texts, size, percent), "compared")
+    further = stage(open_pairs(shared, compared, sketches, percent / 100).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    links = compared.where("linked").select("a", "b")
     if further.head(1):
-        links = links.union(confirm(further, texts, size, percent))
+        links = links.union(confirm(further, texts, size, percent).where("linked").select("a", "b"))
     labels = components(links)
     grouped = (classes.join(labels.withColumnRenamed("doc", "first"), "first", "left")
                .select("set_key", F.coalesce("component", "first").alias("component")))

@@ -6,9 +6,8 @@ Words are separated by ASCII white space and ASCII letters are lower-cased;
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 #: Odd multiplier that spreads the words of a shingle by position.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -32,7 +31,7 @@ class WordHashes(dict):
     LIMIT = 400_000
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        value = self[word] = xxh3_64_intdigest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
