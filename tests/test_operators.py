@@ -115,4 +115,4 @@ def test_history_and_net_changes(spark):
     assert hist == [('{"id":1}', 1, 2), ('{"id":1}', 2, 5), ('{"id":1}', 6, None), ('{"id":2}', 3, 4),
                     ('{"id":4}', 7, None)]
     net = {r["row_key"]: r["net_op"] for r in net_changes(ch, ["id"]).collect()}
-    assert net == {'{"id":1}': "r", '{"id":3}': "d", '{"id":4}': "u"}
+    assert net == {'{"id":1}': "r", '{"id":3}': "d", '{"id":4}': "c"}

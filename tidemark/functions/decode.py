@@ -108,30 +108,43 @@ def _epoch_millis(raw: str, t: str, tmp: str) -> Decoder:
 
 
 def _iso_zoned(raw: str, t: str) -> Decoder:
-    return Decoder(value=F.try_to_timestamp(F.try_variant_get(F.col(raw), "$", "string")),
-                   ok=_type_is(F.col(t), "STRING"))
+    text = F.try_variant_get(F.col(raw), "$", "string")
+    zoned = F.coalesce(text.rlike(r":[0-9]{2}(\.[0-9]+)? ?([Zz]|[+-][0-9]{2}:?[0-9]{2})\z"), F.lit(False))
+    return Decoder(value=F.try_to_timestamp(text), ok=_type_is(F.col(t), "STRING") & zoned)
 
 
 def signed_hex_steps(hex_col: str, tmp: str) -> tuple[list[dict[str, Column]], str]:
     """Steps turning big-endian two's-complement hex digits into signed decimal text.
 
     Up to 8 bytes convert directly: the digits are sign-extended to 16 and read
-    as a signed 64-bit value (``conv`` to base -10). Longer inputs are accepted
-    only when the extra leading bytes are pure sign extension. Returns the
-    steps and the name of the column holding the text (NULL when invalid).
+    as a signed 64-bit value (``conv`` to base -10). Longer inputs, up to 16
+    bytes beside pure sign extension, are put together from 32-bit parts in
+    decimal arithmetic. Returns the steps and the name of the column holding the
+    text (NULL when invalid or above 38 digits).
     """
     h = F.col(hex_col)
     n, fill, tail, text = f"{tmp}_n", f"{tmp}_fill", f"{tmp}_tail", f"{tmp}_text"
     step1 = {n: F.length(h),
              fill: F.when(F.substring(h, 1, 1).isin(*_NEGATIVE_HEX), F.lit("F")).otherwise(F.lit("0"))}
-    head = F.when(F.col(n) > 16, F.substring(h, 1, F.col(n) - 16)).otherwise(F.lit(""))
-    step2 = {tail: F.when(F.col(n) > 16, F.substring(h, F.col(n) - 15, 16)).otherwise(h),
-             f"{tmp}_head_ok": head == F.repeat(F.col(fill), F.greatest(F.col(n) - 16, F.lit(0)))}
-    padded = F.lpad(F.col(tail), 16, F.col(fill))
+    head = F.when(F.col(n) > 32, F.substring(h, 1, F.col(n) - 32)).otherwise(F.lit(""))
+    step2 = {tail: F.when(F.col(n) > 32, F.substring(h, F.col(n) - 31, 32)).otherwise(h),
+             f"{tmp}_head_ok": head == F.repeat(F.col(fill), F.greatest(F.col(n) - 32, F.lit(0)))}
+    padded = F.lpad(F.col(tail), 32, F.col(fill))
     tail_fill = F.when(F.substring(padded, 1, 1).isin(*_NEGATIVE_HEX), F.lit("F")).otherwise(F.lit("0"))
     valid = (F.col(n) > 0) & F.col(f"{tmp}_head_ok") & (tail_fill == F.col(fill))
-    step3 = {text: F.when(valid, F.conv(padded, 16, -10))}
-    return [step1, step2, step3], text
+    # A negative number is -(its inverted digits) - 1, which never leaves the range.
+    negative, digits, size = F.col(fill) == "F", f"{tmp}_digits", f"{tmp}_size"
+    step3 = {digits: F.when(valid & (F.col(n) > 16), F.when(
+        negative, F.translate(padded, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(padded)),
+        f"{tmp}_short": F.when(valid & (F.col(n) <= 16), F.conv(F.lpad(F.col(tail), 16, F.col(fill)), 16, -10))}
+    total = F.lit(0).cast("decimal(38,0)")
+    for place in range(4):
+        part = F.conv(F.substring(F.col(digits), 8 * place + 1, 8), 16, 10).cast("decimal(10,0)")
+        total = F.try_add(F.try_multiply(total, F.lit(2**32).cast("decimal(10,0)")), part).cast("decimal(38,0)")
+    step4 = {size: F.when(F.col(digits).isNotNull(), F.try_add(total, F.when(negative, 1).otherwise(0).cast("decimal(1,0)")))}
+    long = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), F.col(size).cast("string"))
+    step5 = {text: F.coalesce(F.col(f"{tmp}_short"), long)}
+    return [step1, step2, step3, step4, step5], text
 
 
 def scaled_decimal_steps(digits_col: str, precision: int, scale: int, tmp: str) -> tuple[list[dict[str, Column]], Column]:

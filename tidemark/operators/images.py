@@ -102,10 +102,13 @@ def _decode_stages(df: DataFrame, plan: list[tuple[str, ColumnSpec, Column | Non
     finals = []
     for i, ((name, c, _), d) in enumerate(zip(plan, decs)):
         has = F.col(f"_p{i}")
-        finals.append(F.when(has & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(name))
-        finals.append(F.coalesce(has & ~d.ok, F.lit(False)).alias(f"_f{i}"))
-        tmp_cols.append(f"_f{i}")
+        finals.append(F.when(has & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(f"_v{i}_typed"))
+        tmp_cols += [f"_f{i}", f"_v{i}_typed"]
     df = df.select("*", *finals)
+    # A present value without a typed one has failed, at whatever step.
+    df = df.select("*", *[F.col(f"_v{i}_typed").alias(name) for i, (name, _, _) in enumerate(plan)],
+                   *[F.coalesce(F.col(f"_p{i}") & F.col(f"_v{i}_typed").isNull(), F.lit(False)).alias(f"_f{i}")
+                     for i in range(len(plan))])
     if with_errors:
         df = df.withColumn(errors_col, F.array_compact(
             F.array(*[F.when(F.col(f"_f{i}"), F.lit(c.name)) for i, (_, c, _) in enumerate(plan)])))

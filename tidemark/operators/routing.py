@@ -20,8 +20,8 @@ def filter_captured(changes: DataFrame, databases: list[str], tables: list[str],
     """
     qualified = F.concat(F.col("db"), F.lit("."), F.col("tbl"))
     if regex:
-        db_ok = F.col("db").rlike("(?i)^(?:" + "|".join(f"(?:{p})" for p in databases) + ")$")
-        tbl_ok = qualified.rlike("(?i)^(?:" + "|".join(f"(?:{p})" for p in tables) + ")$")
+        db_ok = F.col("db").rlike("(?i)^(?:" + "|".join(f"(?:{p})" for p in databases) + r")\z")
+        tbl_ok = qualified.rlike("(?i)^(?:" + "|".join(f"(?:{p})" for p in tables) + r")\z")
     else:
         db_ok = F.col("db").isin(*databases)
         tbl_ok = qualified.isin(*tables)

@@ -55,7 +55,7 @@ def schema_changes(raw: DataFrame) -> DataFrame:
     recs = schema_records(raw).where(F.col("seq").isNotNull())
     w = Window.partitionBy("seq").orderBy("landed_at", "topic", "kafka_partition", "log_offset")
     first = recs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    cols = F.try_variant_get(F.element_at(F.col("table_changes"), 1), "$.table.columns", _COLUMNS)
+    cols = F.try_variant_get(F.try_element_at(F.col("table_changes"), F.lit(1)), "$.table.columns", _COLUMNS)
     usable = cols.isNotNull() & (F.size(cols) > 0)
     return first.select("seq", "db", "tbl", "ddl",
                         F.when(usable, _sorted_columns(cols)).alias("columns"),

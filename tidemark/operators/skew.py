@@ -43,7 +43,7 @@ def _hot_ranges(df: DataFrame, keys: list[str], order: str, hot_rows: int) -> Da
                                   F.max(order).alias("_hi"))
     hot = stats.where(F.col("_n") > hot_rows)
     width = F.greatest(F.lit(1).cast("long"),
-                       F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(hot_rows) / F.col("_n")).cast("long"))
+                       F.ceil((F.col("_hi") - F.col("_lo") + 1) / (F.col("_n") / F.lit(hot_rows))).cast("long"))
     return hot.select(*keys, "_lo", width.alias("_width"))
 
 

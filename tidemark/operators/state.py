@@ -16,11 +16,11 @@ Rules shared by every state operator:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.variant import field, present
+from tidemark.session import checkpoint_root
 
 TIE_BREAK = ["landed_at", "topic", "kafka_partition", "log_offset"]
 
@@ -116,10 +116,11 @@ def latest_state(changes: DataFrame, keys: list[str], as_of: int | Column | None
         changes = changes.where(F.col("seq") <= as_of)
     carry = list(carry or []) + [c for c in TIE_BREAK if c in changes.columns]
     entries = keyed_entries(changes, keys, carry=carry, with_truncates=True)
-    # The state (one row per key, far smaller than the log) is kept in
-    # executor storage so that both uses below read it instead of parsing the
-    # log twice; a lost executor's blocks are recomputed from lineage.
-    top = latest_per_key(entries, ["db", "tbl", "row_key"]).persist(StorageLevel.MEMORY_AND_DISK)
+    # The state (one row per key, far smaller than the log) is written to the
+    # shared checkpoint folder, so that both uses below read it instead of
+    # parsing the log twice, and every call sees the input as it is then.
+    checkpoint_root(changes.sparkSession)
+    top = latest_per_key(entries, ["db", "tbl", "row_key"]).checkpoint()
     truncs = top.groupBy("db", "tbl").agg(
         F.max(F.when(F.col("row_key").isNull(), F.col("seq"))).alias("trunc_seq"))
     joined = top.join(truncs, on=["db", "tbl"], how="left")
@@ -134,8 +135,8 @@ def latest_state(changes: DataFrame, keys: list[str], as_of: int | Column | None
 def row_history(changes: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
     """Type-2 history: each r, c or u opens a version valid until the key's next change.
 
-    Deletes (including the delete half of a key-moving update) close a version
-    and open none. ``changes`` must hold one row per position
+    Deletes (including the delete half of a key-moving update) and truncates of
+    the table close a version; they and any other operation open none. ``changes`` must hold one row per position
     (:func:`~tidemark.operators.records.distinct_positions`). Output: db, tbl,
     row_key, valid_from, valid_to, is_current, op, image. Hot keys are split
     into position ranges (see ``skew``).
@@ -145,7 +146,11 @@ def row_history(changes: DataFrame, keys: list[str], hot_rows: int | None = None
     entries = keyed_entries(changes, keys)
     nexted = next_in_key(entries, ["db", "tbl", "row_key"], "seq", "valid_to",
                          hot_rows=hot_rows or DEFAULT_HOT_ROWS)
-    return (nexted.where(F.col("op") != "d")
+    truncates = (changes.where(F.col("op") == "t").groupBy("db", "tbl")
+                 .agg(F.collect_set("seq").alias("_truncates")))
+    cut = F.array_min(F.filter("_truncates", lambda t: t > F.col("seq")))
+    return (nexted.where(F.col("op").isin("r", "c", "u")).join(truncates, ["db", "tbl"], "left")
+            .withColumn("valid_to", F.least("valid_to", cut))
             .select("db", "tbl", "row_key", F.col("seq").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "op", "image"))
 
@@ -156,18 +161,26 @@ def net_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
     first/last are the lowest/highest-position changes of the key. A key
     that did not exist before the range (first op c or r) and is gone after it
     vanishes; a leading ``r`` stays ``r`` (or becomes ``d`` if the key ends
-    deleted). Output: db, tbl, row_key, net_op, first_seq, last_seq,
+    deleted). An update that moves a row creates its new key. Keys last changed
+    before a truncate of their table end deleted. Output: db, tbl, row_key, net_op, first_seq, last_seq,
     before (first's before image), after (last's after image, NULL when deleted).
     """
-    entries = keyed_entries(changes.withColumn("_before", F.col("before")), keys, carry=["_before"])
+    moved = ((F.col("op") == "u") & key_json(F.col("before"), keys).isNotNull()
+             & ~key_json(F.col("before"), keys).eqNullSafe(key_json(F.col("after"), keys)))
+    entries = keyed_entries(changes.withColumn("_before", F.col("before")).withColumn("_moved", moved), keys,
+                            carry=["_before", "_moved"])
+    created = F.col("_moved") & ~F.col("implied")
+    entries = (entries.withColumn("op", F.when(created, F.lit("c")).otherwise(F.col("op")))
+               .withColumn("_before", F.when(~created, F.col("_before"))))
     # The delete half of a key-moving update carries the update's before image.
     agg = entries.groupBy("db", "tbl", "row_key").agg(
         F.min_by(F.struct("op", "_before"), "seq").alias("_first"),
         F.max_by(F.struct("op", "image"), "seq").alias("_last"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    agg = agg.join(truncations(changes), ["db", "tbl"], "left")
     first_op, last_op = F.col("_first.op"), F.col("_last.op")
     existed = first_op.isin("u", "d")
-    exists = last_op != "d"
+    exists = (last_op != "d") & F.coalesce(F.col("last_seq") > F.col("trunc_seq"), F.lit(True))
     net = (F.when(first_op == "r", F.when(exists, F.lit("r")).otherwise(F.lit("d")))
            .when(~existed & exists, F.lit("c"))
            .when(existed & exists, F.lit("u"))

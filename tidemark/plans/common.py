@@ -45,10 +45,12 @@ def snapshot_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.agg(F.max("snap_seq").alias("snap_seq"))
 
 
-def snap_seq(spark: SparkSession, tables_dir: str) -> int | None:
+def snap_seq(spark: SparkSession, tables_dir: str) -> int:
     """The export's start position, a single parameter read from the snapshot table."""
     row = snapshot_position(spark, tables_dir).first()
-    return None if row is None else row["snap_seq"]
+    if row["snap_seq"] is None:
+        raise ValueError("order_snapshot is empty, so it has no start position")
+    return row["snap_seq"]
 
 
 #: Reference SQL (DuckDB) for the decoded change frame, used by tests of the

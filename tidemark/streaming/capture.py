@@ -14,14 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.records import changes as decode_changes
 from tidemark.operators.routing import running_subscriptions
+from tidemark.operators.skew import join_small
 from tidemark.plans.feed_health import quarantine
 from tidemark.sources.change_log import PARTITION_COLUMNS, change_log_rows, read_change_log, write_change_log
 from tidemark.streaming.files import exists
 
-#: Most (db, tbl, date) partitions one micro-batch may touch before the
-#: existing-position check reads the whole log instead of pruned partitions.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 def append_new_positions(rows: DataFrame, log_path: str) -> None:
     """Append log rows whose position is not already in the log partitions they touch."""
@@ -30,16 +27,11 @@ def append_new_positions(rows: DataFrame, log_path: str) -> None:
     try:
         new = rows
         if exists(spark, log_path):
-            touched = rows.select(*PARTITION_COLUMNS).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+            # One value for each table and each day that the batch touches.
+            touched = rows.agg(*[F.collect_set(c).alias(c) for c in PARTITION_COLUMNS]).first()
             existing = read_change_log(spark, log_path)
-            if len(touched) <= MAX_TOUCHED_PARTITIONS:
-                cond = F.lit(False)
-                for r in touched:
-                    part = F.lit(True)
-                    for c in PARTITION_COLUMNS:
-                        part = part & F.col(c).eqNullSafe(F.lit(r[c]))
-                    cond = cond | part
-                existing = existing.where(cond)
+            for c in PARTITION_COLUMNS:
+                existing = existing.where(F.col(c).isin(touched[c]) | F.col(c).isNull())
             new = rows.join(existing.select("seq").distinct(), "seq", "left_anti")
         write_change_log(new, log_path, mode="append")
     finally:
@@ -47,14 +39,17 @@ def append_new_positions(rows: DataFrame, log_path: str) -> None:
 
 
 def capture_batch(batch: DataFrame, subscriptions: DataFrame, table_specs, log_path: str,
-                  quarantine_path: str) -> None:
-    """One micro-batch of capture: rejects to the quarantine sink, subscribed changes to the log."""
+                  quarantine_path: str, batch_id: int) -> None:
+    """One micro-batch of capture: rejects to the quarantine sink, subscribed changes to the log.
+
+    Each batch has its own folder of rejects, which a replay writes again.
+    """
     batch = batch.persist()
     try:
         rejected = quarantine(batch, table_specs).where(F.col("reason").isNotNull())
-        rejected.write.mode("append").parquet(quarantine_path)
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         subs = running_subscriptions(subscriptions).select("db", "tbl").distinct()
-        kept = decode_changes(batch).join(F.broadcast(subs), ["db", "tbl"], "left_semi")
+        kept = join_small(decode_changes(batch), subs, ["db", "tbl"], "left_semi")
         append_new_positions(change_log_rows(kept), log_path)
     finally:
         batch.unpersist()
@@ -65,14 +60,11 @@ def run_capture(raw_stream: DataFrame, subscriptions: DataFrame, table_specs, lo
                 name: str = "capture") -> StreamingQuery:
     """Start the capture job; it resumes from ``checkpoint`` with no gaps and no repeats.
 
-    ``subscriptions`` is a static table read once per start (it is small
-    configuration and is broadcast into each batch). ``trigger`` is passed to
+    ``subscriptions`` is a static table, joined with each batch. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
     """
-    subs = subscriptions.persist()
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        capture_batch(batch, subs, table_specs, log_path, quarantine_path)
+        capture_batch(batch, subscriptions, table_specs, log_path, quarantine_path, batch_id)
 
     writer = (raw_stream.writeStream.queryName(name).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))

@@ -34,10 +34,8 @@ def fanout_batch(batch: DataFrame, subscriptions: DataFrame, out_path: str) -> N
 def run_fanout(raw_stream: DataFrame, subscriptions: DataFrame, out_path: str, checkpoint: str,
                trigger: dict | None = None, name: str = "fanout") -> StreamingQuery:
     """Start routing; the subscription table is static for the life of the query."""
-    subs = subscriptions.persist()
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fanout_batch(batch, subs, out_path)
+        fanout_batch(batch, subscriptions, out_path)
 
     writer = (raw_stream.writeStream.queryName(name).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -46,15 +44,16 @@ def run_fanout(raw_stream: DataFrame, subscriptions: DataFrame, out_path: str, c
     return writer.start()
 
 
-def dedupe_within_watermark(raw_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def dedupe_within_watermark(raw_stream: DataFrame, delay: str) -> DataFrame:
     """Drop redelivered copies of an event within an event-time watermark (bounded state).
 
     Identity is (db, tbl, msg_key, seq, op); event time is the source commit
-    time. Copies arriving later than ``delay`` behind the newest event time
-    seen are dropped as late, which bounds the state but can lose data; use
-    the replica merge (idempotent by position) when nothing may be dropped.
+    time, or the landing time where that is missing. ``delay`` must exceed the
+    longest known lateness: records further behind the newest event time are
+    dropped, also first deliveries. Use the replica merge (idempotent by
+    position) when no such bound is known.
     """
-    ch = decode_envelope(raw_stream).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    ch = decode_envelope(raw_stream).withColumn("event_time", F.coalesce(F.timestamp_millis("ts_ms"), F.col("landed_at")))
     return (ch.where(F.col("event_time").isNotNull())
             .withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["db", "tbl", "msg_key", "seq", "op"])
