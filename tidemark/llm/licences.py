@@ -54,9 +54,10 @@ def word_pairs(text: str) -> list[str]:
 def scan_licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Per document the licence statements found: doc_id, doc and ``licences``.
 
-    ``licences`` has name, dice and passage for every line, or whole text of
-    several lines, whose best template reaches ``least``; templates that tie
-    give the name that sorts last. Case and everything but ASCII letters and
+    ``licences`` has each licence once, with name, dice and passage of the line,
+    or whole text of several lines, that is most like one of its templates and
+    reaches ``least``; a passage counts for its best template only, and of
+    templates that tie for the name that sorts last. Case and everything but ASCII letters and
     digits are ignored. Documents without a statement, also null and empty
     texts, have an empty list. Rows that repeat an id each have the statements
     of all of them.
@@ -81,8 +82,10 @@ def scan_licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str
             F.lit(name).alias("name")))
         for name, own in pairs]
     best = computed_once(paired.where(size.between(fewest, most)), best=F.array_max(F.array(*likeness)))
-    found = (best.where(F.col("best.dice") >= least).groupBy("doc")
-             .agg(F.array_sort(F.collect_list(F.struct("best.name", "best.dice", "passage"))).alias("licences")))
+    found = (best.where(F.col("best.dice") >= least).groupBy("doc", F.col("best.name").alias("name"))
+             .agg(F.max(F.struct("best.dice", "passage")).alias("likest"))
+             .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("name", "likest.dice", "likest.passage")))
+                                 .alias("licences")))
     none = F.array().cast("array<struct<name: string, dice: double, passage: string>>")
     return (docs.select(document_key().alias("doc"), F.col("doc_id").cast("long")).join(found, "doc", "left")
             .select("doc", "doc_id", F.coalesce("licences", none).alias("licences")))

@@ -165,6 +165,7 @@ def open_pairs(shared: DataFrame, compared: DataFrame, sketches: DataFrame, simi
     In each band the classes outside the most frequent component are compared
     with all others. Jaccard distance is a metric: two classes whose
     similarities to a common centre differ by more than a link allows are no link.
+    A pair that shares several bands comes from the first of them.
     """
     labelled = (shared.join(components(compared.where("linked")), "doc", "left")
                 .withColumn("component", F.coalesce("component", "doc")))
@@ -174,8 +175,10 @@ def open_pairs(shared: DataFrame, compared: DataFrame, sketches: DataFrame, simi
     nearest = (compared.select(F.col("a").alias("doc"), "likeness", F.col("b").alias("centre"))
                .union(compared.select("b", F.lit(1.0), "b").distinct())
                .groupBy("doc").agg(F.max(F.struct("likeness", "centre")).alias("near")))
-    members = stage(labelled.join(main, "band").join(sketches, "doc").join(nearest, "doc", "left")
-                    .select("band", "doc", "component", "main", "n", "most", "sketch", "near.centre", "near.likeness"), "open-bands")
+    opened = stage(labelled.join(main, "band"), "open-bands")
+    own = opened.groupBy("doc").agg(F.collect_set("band").alias("bands"))
+    members = stage(opened.join(own, "doc").join(sketches, "doc").join(nearest, "doc", "left").select(
+        "band", "bands", "doc", "component", "main", "n", "most", "sketch", "near.centre", "near.likeness"), "band-members")
 
     def side(end: str) -> DataFrame:
         return members.select("band", *[F.col(c).alias(f"{c}_{end}") for c in members.columns if c != "band"])
@@ -185,8 +188,9 @@ def open_pairs(shared: DataFrame, compared: DataFrame, sketches: DataFrame, simi
     return (side("a").where("component_a != main_a").join(side("b"), "band")
             .where((F.col("component_a") != F.col("component_b"))
                    & ((F.col("component_b") == F.col("main_b")) | (F.col("doc_a") > F.col("doc_b")))
-                   & ~F.coalesce(too_far, F.lit(False)) & may_be_similar(similarity))
-            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+                   & ~F.coalesce(too_far, F.lit(False)) & may_be_similar(similarity)
+                   & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")))
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
