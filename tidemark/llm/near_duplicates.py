@@ -3,7 +3,7 @@
 A document is its set of word shingles. Documents with equal sets form one
 class, and only one of each class is compared further. Bands of MinHash samples
 say which classes may be similar. A second family of samples, the smallest
-shingle of each bin of hashes, is folded into an odd sketch: a bitmap that keeps
+shingle hashes of the set, is folded into an odd sketch: a bitmap that keeps
 the parity of the samples on each bit. The population count of the XOR of two
 sketches estimates how many samples differ, most precisely for very similar
 sets, and rules out most candidates. What remains is confirmed on the full sets.
@@ -29,8 +29,8 @@ from tidemark.llm.words import WordHashes, lower_words, mixed, shingles
 #: At a similarity of 0.85, 24 bands of 6 samples miss 1 pair in 90,000; at 0.9, 1 in 10 million.
 BANDS, BAND_SAMPLES = 24, 6
 SAMPLES = BANDS * BAND_SAMPLES
-#: Bins of shingle hashes, each with one sample, and 64-bit words of the bitmap.
-BINS, SKETCH_WORDS = 1024, 16
+#: Smallest shingle hashes in a sketch, which are all of them for most texts, and 64-bit words of the bitmap.
+SKETCHED, SKETCH_WORDS = 1024, 16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,36 +61,43 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(members: np.ndarray) -> np.ndarray:
-    """Bits on which an odd number of samples fall; the samples are the smallest member of each bin."""
-    bins = members // np.uint64(2**64 // BINS)
-    samples = members[np.flatnonzero(np.diff(bins, prepend=np.uint64(BINS)))]
-    place = (mixed(samples) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    """Bits on which an odd number of samples fall; the samples are the smallest of the sorted members."""
+    place = (mixed(members[:SKETCHED]) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
     odd = np.bincount(place, minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def most_odd_bits(n: Column, similarity: float) -> Column:
-    """A count that the sketches of two sets of ``n`` members exceed about once in a million.
+def most_odd_bits(similarity: float) -> tuple[float, float]:
+    """(base, slope): sketches of large sets differ on at most base + slope * ratio of sizes bits.
 
-    Sets of at least this similarity differ in a known number of samples on
-    average; the bound is five deviations above it.
+    Sets of at least this similarity share a known part of their samples on
+    average, and some samples that differ meet on a bit. The line lies above
+    that mean by five deviations.
     """
-    bits, j = 64 * SKETCH_WORDS, similarity
-    union = 2 * n / (1 + j)
-    bins = BINS * (1 - F.exp(-union / BINS))
-    both = 1 - F.exp(-n / BINS)  # a differing bin has a sample from either side
-    spread = j * (1 - j) * bins * (1 - bins / union) * (1 + both) ** 2 + (1 - j) * bins * both * (1 - both)
-    differing = (1 - j) * bins * (1 + both) + 5 * F.sqrt(spread) + 2
-    odd = (1 - F.exp(-2 * differing / bits)) / 2
-    return F.least(differing, bits * odd + 5 * F.sqrt(bits * odd * (1 - odd))).cast("int")
+    bits, ratio = 64 * SKETCH_WORDS, np.linspace(similarity, 1, 64)
+    shared = similarity / (1 + similarity) * (1 + ratio)
+    differing = 2 * SKETCHED * (1 - shared)
+    even = np.exp(-2 * differing / bits)
+    spread = bits * (1 - even**2) / 4 - differing * even**2 + 4 * even**2 * SKETCHED * shared * (1 - shared)
+    most = bits * (1 - even) / 2 + 5 * np.sqrt(spread)
+    slope = (most[-1] - most[0]) / (1 - similarity) if similarity < 1 else 0.0
+    return float((most - slope * ratio).max()), float(slope)
 
 
 def may_be_similar(similarity: float) -> Column:
-    """Whether two sketches, with n, most and sketch of ends a and b, can be of similar sets."""
+    """Whether two sketches, with n and sketch of ends a and b, can be of similar sets.
+
+    No more bits differ than samples do. If both sets are sampled whole, the
+    similarity says how many those can be, and nothing similar is ruled out.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    base, slope = most_odd_bits(similarity)
+    larger = F.greatest(n_a, n_b)
+    most = (F.when(larger <= SKETCHED, (1 - similarity) / (1 + similarity) * (n_a + n_b) + 0.01)
+            .otherwise(base + slope * F.least(n_a, n_b) / larger))
     counted = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS)),
                   F.lit(0))
-    return ((F.col("n_a") >= similarity * F.col("n_b")) & (F.col("n_b") >= similarity * F.col("n_a"))
-            & (counted <= F.greatest("most_a", "most_b")))
+    return (n_a >= similarity * n_b) & (n_b >= similarity * n_a) & (counted <= most)
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -144,10 +151,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
 
 def _ends(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add n, most and sketch of both ends of the pairs (a, b)."""
+    """Add n and sketch of both ends of the pairs (a, b)."""
     for end in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("doc").alias(end), *[
-            F.col(c).alias(f"{c}_{end}") for c in ("n", "most", "sketch")]), end)
+            F.col(c).alias(f"{c}_{end}") for c in ("n", "sketch")]), end)
     return pairs
 
 
@@ -178,7 +185,7 @@ def open_pairs(shared: DataFrame, compared: DataFrame, sketches: DataFrame, simi
     opened = stage(labelled.join(main, "band"), "open-bands")
     own = opened.groupBy("doc").agg(F.collect_set("band").alias("bands"))
     members = stage(opened.join(own, "doc").join(sketches, "doc").join(nearest, "doc", "left").select(
-        "band", "bands", "doc", "component", "main", "n", "most", "sketch", "near.centre", "near.likeness"), "band-members")
+        "band", "bands", "doc", "component", "main", "n", "sketch", "near.centre", "near.likeness"), "band-members")
 
     def side(end: str) -> DataFrame:
         return members.select("band", *[F.col(c).alias(f"{c}_{end}") for c in members.columns if c != "band"])
@@ -222,8 +229,7 @@ def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
     read = stage(signatures(docs, size), "signatures")
     classes = stage(read.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first")), "classes")
     firsts = read.join(classes.select("set_key", F.col("first").alias("doc")), ["set_key", "doc"], "left_semi")
-    sketches = firsts.select("doc", F.col("n_shingles").alias("n"), "sketch",
-                             most_odd_bits(F.col("n_shingles"), percent / 100).alias("most")).dropDuplicates(["doc"])
+    sketches = firsts.select("doc", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["doc"])
     banded = firsts.select("doc", F.explode("bands").alias("band"))
     shared = stage(banded.join(banded.groupBy("band").agg(F.count("*").alias("n_band")).where("n_band > 1"), "band"),
                    "shared-bands")
