@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import activity as A
-from tidemark.operators.records import distinct_positions
 from tidemark.operators.routing import MAX_SUBSCRIPTIONS
 from tidemark.operators.skew import join_small
 from tidemark.plans.common import CHANGES_SQL, change_copies
 from tidemark.sources.feed import read_table
 
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Groups whose estimate is below this are counted exactly (the sketch is exact-or-close there).
-EXACT_BELOW = 200
+#: Distinct-count sketches hold up to 2**14 entries, a relative deviation of 0.8%.
+SKETCH_LOG_ENTRIES = 14
 #: Share of all changes that makes a key a heavy hitter.
 HEAVY_SHARE = 0.01
 
@@ -73,20 +70,15 @@ def heavy_hitter_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_keys_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct row keys touched per table and UTC day.
 
-    A HyperLogLog++ sketch per group; groups with small estimates are
-    recounted exactly, which is cheap because they are small.
+    One theta sketch per group, built in a single pass; it is exact while a
+    group has fewer keys than the sketch has entries. Redelivered copies carry
+    the same key, so they need no removal.
     """
-    pos = distinct_positions(change_copies(spark, tables_dir))
-    pos = pos.where(F.col("db").isNotNull() & F.col("tbl").isNotNull() & F.col("msg_key").isNotNull()
-                    & F.col("ts_ms").isNotNull())
-    pos = pos.select("db", "tbl", F.to_date(F.timestamp_millis("ts_ms")).alias("day"), "msg_key")
-    keys = ["db", "tbl", "day"]
-    est = pos.groupBy(*keys).agg(F.approx_count_distinct("msg_key", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (pos.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("msg_key").alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias("keys_est")))
+    changes = change_copies(spark, tables_dir).where(
+        F.col("db").isNotNull() & F.col("tbl").isNotNull() & F.col("msg_key").isNotNull() & F.col("ts_ms").isNotNull())
+    sketch = F.theta_sketch_agg("msg_key", SKETCH_LOG_ENTRIES)
+    return (changes.groupBy("db", "tbl", F.to_date(F.timestamp_millis("ts_ms")).alias("day"))
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("keys_est")))
 
 
 def subscription_health(spark: SparkSession, tables_dir: str) -> DataFrame:
