@@ -20,6 +20,8 @@ json_text       JSON string holding JSON, kept unchanged
 boolean         JSON true or false
 epoch_days      JSON integer, days since 1970-01-01
 epoch_millis    JSON integer, epoch milliseconds read as a zoneless wall clock
+epoch_micros    JSON integer, epoch microseconds read as a zoneless wall clock
+time_micros     JSON integer, microseconds of a time, which may be negative or over a day
 iso_zoned       ISO-8601 string with its zone
 base64_unscaled base64 of big-endian two's-complement unscaled decimal bytes
 decimal_string  decimal text with at most ``scale`` places
@@ -107,6 +109,23 @@ def _epoch_millis(raw: str, t: str, tmp: str) -> Decoder:
     return Decoder(steps, F.when(ok, epoch_millis_to_ntz(F.col(ms))), ok)
 
 
+def _epoch_micros(raw: str, t: str, tmp: str) -> Decoder:
+    us = f"{tmp}_us"
+    steps = [{us: F.try_variant_get(F.col(raw), "$", "bigint")}]
+    ok = _type_is(F.col(t), "BIGINT") & F.coalesce(
+        F.col(us).between(1000 * _MIN_MS, 1000 * _MAX_MS + 999), F.lit(False))
+    local = F.timestamp_add("MICROSECOND", F.col(us), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return Decoder(steps, F.when(ok, local), ok)
+
+
+def _time_micros(raw: str, t: str, tmp: str) -> Decoder:
+    seconds = f"{tmp}_seconds"
+    micros = F.try_variant_get(F.col(raw), "$", "bigint").cast("decimal(19,0)")
+    steps = [{seconds: (micros * F.lit("0.000001").cast("decimal(6,6)")).try_cast("decimal(18,6)")}]
+    zero = F.lit(0)
+    return Decoder(steps, F.make_dt_interval(zero, zero, zero, F.col(seconds)), _type_is(F.col(t), "BIGINT"))
+
+
 def _iso_zoned(raw: str, t: str) -> Decoder:
     text = F.try_variant_get(F.col(raw), "$", "string")
     zoned = F.coalesce(text.rlike(r":[0-9]{2}(\.[0-9]+)? ?([Zz]|[+-][0-9]{2}:?[0-9]{2})\z"), F.lit(False))
@@ -212,6 +231,10 @@ def decoder(raw: str, t: str, tmp: str, spark_type: str, wire_encoding: str,
         return _epoch_days(raw, t, tmp)
     if enc == "epoch_millis":
         return _epoch_millis(raw, t, tmp)
+    if enc == "epoch_micros":
+        return _epoch_micros(raw, t, tmp)
+    if enc == "time_micros":
+        return _time_micros(raw, t, tmp)
     if enc == "iso_zoned":
         return _iso_zoned(raw, t)
     if enc == "base64_unscaled":

@@ -132,6 +132,16 @@ def latest_state(changes: DataFrame, keys: list[str], as_of: int | Column | None
     return state
 
 
+def live_keys(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """(db, tbl, row_key) of the rows that exist now; no image is kept or written on the way."""
+    entries = keyed_entries(changes, keys, with_truncates=True)
+    checkpoint_root(changes.sparkSession)
+    last = (entries.groupBy("db", "tbl", "row_key").agg(F.max(F.struct("seq", "op")).alias("last"))
+            .select("db", "tbl", "row_key", "last.*").checkpoint())
+    truncs = last.where("op = 't'").groupBy("db", "tbl").agg(F.max("seq").alias("trunc_seq"))
+    return apply_truncations(last.where("row_key is not null and op != 'd'"), truncs).select("db", "tbl", "row_key")
+
+
 def row_history(changes: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
     """Type-2 history: each r, c or u opens a version valid until the key's next change.
 

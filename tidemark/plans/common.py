@@ -14,6 +14,11 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, table_path(tables_dir, "change_feed"))
 
 
+def both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records of the feed and of the day that follows it."""
+    return feed(spark, tables_dir).unionByName(read_feed(spark, table_path(tables_dir, "next_day_feed")))
+
+
 def all_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded changes, one row per position."""
     return changes(feed(spark, tables_dir))
