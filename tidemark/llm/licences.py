@@ -1,14 +1,16 @@
 """Licence statements in texts, by their likeness to templates.
 
-Every line, and every text of several lines as a whole, is compared with the
-templates by the Dice coefficient of their word pairs. Sizes bound the
-coefficient, so a template is only compared with passages of a fitting number
-of pairs. Everything runs as built-in Spark expressions.
+A statement can stand anywhere: inside a paragraph, or wrapped over several
+lines above other text. Runs of consecutive words are compared with the
+templates by the Dice coefficient of their word pairs. A run that is like enough
+has at least one of the template's rare pairs, so texts and places without one
+are passed over. Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
 import re
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,39 +53,73 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def rare_pairs(pairs: list[str], least: float) -> list[str]:
+    """Pairs of a template of which every passage that reaches ``least`` has one; long pairs are taken as rare."""
+    needed = ceil(len(pairs) * least / (2 - least) - 1e-9)
+    return sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - needed + 1]
+
+
+def find_passages(docs: DataFrame, least: float, templates: list[tuple[str, str]]) -> DataFrame:
+    """(doc, copy, begin, end, dice, name, passage): the likest passage from each place where one can begin.
+
+    ``begin`` and ``end`` are numbers of word pairs in the text, ``copy`` tells texts of one id apart.
+    """
+    known = [(name, own, rare_pairs(own, least), int(len(own) * (2 - least) / least + 1e-9))
+             for name, own in ((name, word_pairs(text)) for name, text in templates)]
+    rare = sorted({pair for _, _, pairs, _ in known for pair in pairs})
+    anywhere = f"(?i)(?<![A-Za-z0-9])(?:{'|'.join(pair.replace(' ', '[^A-Za-z0-9]++') for pair in rare)})(?![A-Za-z0-9])"
+    # A piece is a word with what follows it up to the next one, so that pieces add up to the text.
+    plain = F.trim(F.lower(F.regexp_replace("text", "[^A-Za-z0-9]+", " ")))
+    worded = computed_once(
+        docs.where(F.col("text").rlike(anywhere)).select(document_key().alias("doc"), F.xxhash64("text").alias("copy"), "text"),
+        words=F.split(plain, " "), pieces=F.regexp_extract_all("text", F.lit("[A-Za-z0-9]++[^A-Za-z0-9]*+"), F.lit(0)))
+    paired = computed_once(worded.drop("text"), pairs=F.zip_with(
+        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
+        lambda a, b: F.concat(a, F.lit(" "), b))).drop("words")
+    notices = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, own)).alias("own"),
+                 F.array(*map(F.lit, few)).alias("rare"), F.lit(most).alias("most")) for name, own, few, most in known])
+    near = paired.select("*", F.explode(F.filter(notices, lambda t: F.arrays_overlap("pairs", t["rare"]))).alias("t"))
+    # The likest passage begins where the template's pairs begin: one more of them in front only adds to the likeness.
+    begun = near.select("doc", "copy", "t", F.explode(F.expr("""
+        transform(
+            filter(sequence(1, size(pairs)), k ->
+                array_contains(t.own, pairs[k - 1]) and (k = 1 or not array_contains(t.own, pairs[k - 2]))
+                and arrays_overlap(slice(pairs, k, 2 * t.most), t.rare)),
+            k -> named_struct('begin', k, 'ahead', slice(pairs, k, 2 * t.most), 'said', slice(pieces, k, 2 * t.most + 1)))
+        """)).alias("place")).select("doc", "copy", "t", "place.*")
+    fresh = computed_once(begun, fresh=F.slice(F.array_distinct("ahead"), F.lit(1), F.col("t.most")))
+    shared = computed_once(fresh, shared=F.expr("transform(fresh, pair -> int(array_contains(t.own, pair)))"))
+    likest = computed_once(shared, likest=F.expr("""
+        aggregate(shared, named_struct('n', 0, 'both', 0, 'best', named_struct('dice', 0D, 'less', 0)),
+            (a, one) -> named_struct('n', a.n + 1, 'both', a.both + one, 'best', greatest(a.best, named_struct(
+                'dice', 2D * (a.both + one) / (a.n + 1 + size(t.own)), 'less', -(a.n + 1)))),
+            a -> a.best)""")).where(F.col("likest.dice") >= least)
+    ended = computed_once(likest, n=F.expr("int(array_position(ahead, fresh[-likest.less - 1]))"))
+    return ended.select(
+        "doc", "copy", "begin", (F.col("begin") + F.col("n") - 1).alias("end"), "likest.dice", "t.name",
+        F.expr(r"concat(array_join(slice(said, 1, n), ''), regexp_extract(said[n], r'^\S+', 0))").alias("passage"))
+
+
 def scan_licences(docs: DataFrame, least: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Per document the licence statements found: doc_id, doc and ``licences``.
 
-    ``licences`` has each licence once, with name, dice and passage of the line,
-    or whole text of several lines, that is most like one of its templates and
-    reaches ``least``; a passage counts for its best template only, and of
-    templates that tie for the name that sorts last. Case and everything but ASCII letters and
-    digits are ignored. Documents without a statement, also null and empty
-    texts, have an empty list. Rows that repeat an id each have the statements
-    of all of them.
+    ``licences`` has each licence once, with name, dice and passage of the words
+    that are most like one of its templates and reach ``least``. Of passages
+    that overlap only the likest counts, and of those that tie the one whose
+    name sorts last. Case and everything but ASCII letters and digits are
+    ignored. Documents without a statement, also null and empty texts, have an
+    empty list. Rows that repeat an id each have the statements of all of them.
     """
-    pairs = [(name, word_pairs(text)) for name, text in templates]
-    fewest = min(len(p) for _, p in pairs) * least / (2 - least)
-    most = max(len(p) for _, p in pairs) * (2 - least) / least
-    body = F.coalesce("text", F.lit(""))
-    lines = F.split(body, "\n")
-    passages = F.when(F.size(lines) > 1, F.array_append(lines, body)).otherwise(lines)
-    passage = docs.select(document_key().alias("doc"), F.explode(passages).alias("passage"))
-    plain = F.trim(F.regexp_replace(F.lower("passage"), "[^a-z0-9]+", " "))
-    words = computed_once(passage, words=F.split(plain, " ")).where(F.size("words") > max(1, int(fewest)))
-    of_words = F.array_distinct(F.zip_with(
-        F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
-        lambda a, b: F.concat(a, F.lit(" "), b)))
-    paired = computed_once(words, pairs=of_words).drop("words")
-    size = F.size("pairs")
-    likeness = [
-        F.when(size.between(len(own) * least / (2 - least), len(own) * (2 - least) / least), F.struct(
-            (2.0 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, own)))) / (size + len(own))).alias("dice"),
-            F.lit(name).alias("name")))
-        for name, own in pairs]
-    best = computed_once(paired.where(size.between(fewest, most)), best=F.array_max(F.array(*likeness)))
-    found = (best.where(F.col("best.dice") >= least).groupBy("doc", F.col("best.name").alias("name"))
-             .agg(F.max(F.struct("best.dice", "passage")).alias("likest"))
+    passages = find_passages(docs, least, templates).groupBy("doc", "copy").agg(
+        F.array_sort(F.collect_set(F.struct("begin", "end", "dice", "name", "passage"))).alias("found"))
+    apart = passages.select("doc", F.explode(F.expr("""
+        aggregate(found, slice(found, 1, 0), (kept, x) -> case
+            when size(kept) = 0 or element_at(kept, -1).end < x.begin then array_append(kept, x)
+            when struct(x.dice, x.name) > struct(element_at(kept, -1).dice, element_at(kept, -1).name)
+                then array_append(slice(kept, 1, size(kept) - 1), x)
+            else kept end)""")).alias("one")).select("doc", "one.*")
+    found = (apart.groupBy("doc", "name").agg(F.max(F.struct("dice", "passage")).alias("likest"))
              .groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("name", "likest.dice", "likest.passage")))
                                  .alias("licences")))
     none = F.array().cast("array<struct<name: string, dice: double, passage: string>>")
