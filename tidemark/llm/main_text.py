@@ -4,9 +4,11 @@ A page becomes a tree of elements. Elements that by tag, role, class or id hold
 navigation, adverts, notices, forms or comments are left out. Each remaining
 element has a composite density: characters per tag, adjusted for the share of
 its characters and tags that are links. The element whose children have the
-largest sum of densities holds the article; on the way from there up to the
-body, neighbours that are at least as dense as the thinnest element of that way
-belong to it too.
+largest sum of densities holds the longest part of the article. The article is
+all of the outermost ``article`` or ``main`` around it, however short its other
+parts are, and on the way from there up to the body also neighbours that are at
+least as dense as the thinnest element of that way. A page without these two
+elements is kept whole, but for lists of links beside that way.
 """
 
 from __future__ import annotations
@@ -147,14 +149,21 @@ def article(root: Element) -> list[Element | str]:
     while way[-1] is not root:
         way.append(parents[way[-1]])
     threshold = min(x.density for x in way)
-    parts: list[Element | str] = [best]
-    for inner, outer in zip(way, way[1:]):
+    around = max((k for k, x in enumerate(way) if x.tag in ("article", "main")), default=None)
+    parts: list[Element | str] = [way[around or 0]]
+    for inner, outer in zip(way[around or 0:], way[(around or 0) + 1:]):
         at = next(k for k, child in enumerate(outer.children) if child is inner)
-        dense = [child if isinstance(child, str) or child.density >= threshold else None for child in outer.children]
-        parts = [*dense[:at], *parts, *dense[at + 1:]]
+        kept = [child if isinstance(child, str) or child.density >= threshold or around is None and not only_links(child)
+                else None for child in outer.children]
+        parts = [*kept[:at], *parts, *kept[at + 1:]]
     return [part for part in parts if part is not None]
 
 
+def only_links(x: Element) -> bool:
+    """Whether an element has several links and no other text, as navigation without a mark has."""
+    return x.link_tags > 1 and x.link_chars == x.chars
+
+
 def blocks(parts: list[Element | str]) -> list[str]:
     """The texts of the blocks, with every run of white space as one space."""
     found, line = [], []
