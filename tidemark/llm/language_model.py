@@ -1,10 +1,13 @@
 """Scoring texts with a log-bilinear language model trained on the corpus itself.
 
-Words are counted over all training documents. The most frequent words are
-prediction units of their own; every other word belongs to the unit of its
-ending, where its probability is its share of the counts. The model predicts
-the next unit from the units before it: their embeddings, weighted by place,
-add up to a query that is multiplied with every unit's output vector.
+Words are counted over all training documents. Every word that is frequent
+enough to learn from is a prediction unit of its own, so the vocabulary grows
+with the corpus; a rarer word belongs to the unit of its ending, where its
+probability is its share of the counts. The model predicts the next unit from the
+units before it: their embeddings, weighted by place, add up to a query. The
+query is multiplied with the output vectors of all classes, and then with those
+of the units in the class. The most frequent words are classes of their own, the
+others share one with words of like endings.
 
 Training uses noise-contrastive estimation in numpy. Every task trains a copy
 on its own documents and the copies are averaged, weighted by words; each
@@ -14,6 +17,7 @@ training document is used once. Scores are normalised over all units.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +31,14 @@ from tidemark.llm.words import lower_words
 #: Follows the last word of every text; white space is never part of a word.
 END = b"\n"
 SMOOTHING = 0.1
-#: Words with a unit of their own, and endings (last two bytes) with one; one more unit has the other endings.
-OWN_UNITS, ENDING_UNITS = 95, 48
-UNITS = OWN_UNITS + ENDING_UNITS + 1
+#: Words seen so often in training have a unit of their own. Endings (last two bytes) with a unit; one more has the others.
+LEAST_SEEN, ENDING_UNITS = 20, 64
+#: Words that are a class of their own, and the least number of other classes.
+HEADS, LEAST_CLASSES = 127, 64
 #: Words whose counts are sent to all tasks. The counts of all others are joined.
 COMMON_WORDS = 400_000
 PLACES, WIDTH = 4, 16
-ROUNDS, NOISE, BATCH, RATE = 2, 24, 2048, 0.1
+ROUNDS, NOISE, WORD_NOISE, BATCH, RATE = 2, 32, 8, 2048, 0.1
 
 
 def word_hash(word: bytes) -> int:
@@ -62,6 +67,26 @@ def count_words(training: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).where("n > 0")
 
 
+class Layout:
+    """The classes of the units: the first ``heads`` units are one each, the others follow in blocks of ``size``."""
+
+    def __init__(self, heads: int, shares: np.ndarray):
+        self.units, self.heads, self.shares = len(shares), heads, shares
+        blocks = max(LEAST_CLASSES, ceil(self.units ** 0.5))
+        self.size = ceil((self.units - heads) / blocks)
+        self.classes = heads + ceil((self.units - heads) / self.size)
+        self.class_shares = np.bincount(self.of(np.arange(self.units)), shares, self.classes)
+        self.class_shares /= self.class_shares.sum()
+        self.until = np.cumsum(shares)
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        return np.where(units < self.heads, units, self.heads + (units - self.heads) // self.size)
+
+    def block(self, number: int) -> slice:
+        begin = self.heads + (number - self.heads) * self.size
+        return slice(begin, min(begin + self.size, self.units))
+
+
 @dataclass
 class Vocabulary:
     """Counts of the common words, the unit of every word, and what each unit's counts add up to."""
@@ -70,9 +95,12 @@ class Vocabulary:
     n_words: int
     words: np.ndarray
     counts: np.ndarray
+    own_units: np.ndarray
     endings: dict[int, int]
+    other: int
+    grouped: np.ndarray
     unit_logs: np.ndarray
-    unit_shares: np.ndarray
+    layout: Layout
 
     @classmethod
     def of(cls, counted: DataFrame) -> Vocabulary:
@@ -89,20 +117,26 @@ class Vocabulary:
         words, counts = common["word"].to_numpy(), common["n"].to_numpy()
         left = {e: [n, w] for e, n, w in zip(*(by_ending[c].to_pylist() for c in ("ending", "n", "words")))}
         n_tokens, n_words = sum(n for n, _ in left.values()), sum(w for _, w in left.values())
-        for e, n in zip(common["ending"].to_pylist()[:OWN_UNITS], counts.tolist()):
+        own = int((counts >= LEAST_SEEN).sum())
+        own_endings = common["ending"].to_pylist()[:own]
+        for e, n in zip(own_endings, counts.tolist()):
             left[e][0] -= n
             left[e][1] -= 1
-        ranked = sorted(left, key=lambda e: (-left[e][0], e))
-        endings = {e: OWN_UNITS + place for place, e in enumerate(ranked[:ENDING_UNITS])}
-        held = np.zeros((UNITS, 2))
-        held[:min(OWN_UNITS, len(counts)), 0] = counts[:OWN_UNITS]
+        ranked = sorted(left, key=lambda e: (-left[e][0], e))[:ENDING_UNITS]
+        # Own words come first, then the endings and the unit of all others; behind the heads they are put in order of ending.
+        heads, place = min(HEADS, own), {e: own + k for k, e in enumerate(ranked)}
+        held = np.zeros((own + len(ranked) + 1, 2))
+        held[:own, 0] = counts[:own]
         for e, (n, w) in left.items():
-            held[endings.get(e, UNITS - 1)] += n, w
+            held[place.get(e, len(held) - 1)] += n, w
+        order = np.argsort(np.array([*[-1] * heads, *own_endings[heads:], *ranked, 1 << 16]), kind="stable")
+        units = np.argsort(order)
         # A word with a unit of its own has that unit's whole probability.
         logs = np.log10(held[:, 0] + SMOOTHING * (held[:, 1] + 1))
-        logs[:OWN_UNITS] = 0
+        logs[:own] = 0
         shares = (held[:, 0] + 1) / (held[:, 0] + 1).sum()
-        return cls(n_tokens, n_words, words, counts, endings, logs, shares)
+        return cls(n_tokens, n_words, words, counts, units[:own], {e: int(units[k]) for e, k in place.items()},
+                   int(units[-1]), order >= own, logs[order], Layout(heads, shares[order]))
 
 
 class Lexicon(dict):
@@ -123,9 +157,10 @@ class Lexicon(dict):
                                                    for a in (self.hashes, self.units, self.ranks))
         value = word_hash(word)
         rank = self.rank.get(value, -1)
-        own = 0 <= rank < OWN_UNITS
+        own = 0 <= rank < len(self.vocabulary.own_units)
         self.hashes[number], self.ranks[number] = value, rank
-        self.units[number] = rank if own else self.vocabulary.endings.get(ending(word), UNITS - 1)
+        self.units[number] = (self.vocabulary.own_units[rank] if own
+                              else self.vocabulary.endings.get(ending(word), self.vocabulary.other))
         return number
 
     def numbers(self, text: str | None) -> np.ndarray:
@@ -138,98 +173,129 @@ class Lexicon(dict):
 
 
 class Model:
-    """Parameters: embeddings of context units, weights by place, output vectors and biases."""
-
-    SHAPES = ((UNITS + 1, WIDTH), (PLACES, WIDTH), (UNITS, WIDTH), (UNITS,))
+    """Parameters: embeddings of context units, weights by place, output vectors of classes and units, biases last."""
 
-    def __init__(self, flat: np.ndarray):
-        self.flat, self.parts, begin = flat, [], 0
-        for shape in self.SHAPES:
-            self.parts.append(flat[begin:begin + int(np.prod(shape))].reshape(shape))
-            begin += int(np.prod(shape))
-        self.context, self.place, self.output, self.bias = self.parts
+    def __init__(self, layout: Layout, flat: np.ndarray | None = None):
+        shapes = ((layout.units + 1, WIDTH), (PLACES, WIDTH), (layout.classes, WIDTH + 1), (layout.units, WIDTH + 1))
+        ends = np.cumsum([a * b for a, b in shapes])
+        self.layout, self.flat = layout, np.zeros(ends[-1], np.float32) if flat is None else flat
+        self.context, self.place, self.top, self.word = (
+            part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), shapes))
 
     @classmethod
-    def initial(cls, shares: np.ndarray) -> Model:
+    def initial(cls, layout: Layout) -> Model:
         """Predicts the units' shares in the corpus, whatever comes before."""
-        model = cls(np.zeros(sum(int(np.prod(shape)) for shape in cls.SHAPES), np.float32))
-        random = np.random.default_rng(11)
+        model, random = cls(layout), np.random.default_rng(11)
         model.context[:] = random.normal(0, 0.3, model.context.shape)
         model.place[:] = 1 / PLACES
-        model.output[:] = random.normal(0, 0.01, model.output.shape)
-        model.bias[:] = np.log(shares)
+        for output, shares in ((model.top, layout.class_shares), (model.word, layout.shares)):
+            output[:] = random.normal(0, 0.01, output.shape)
+            output[:, WIDTH] = np.log(shares)
         return model
 
     def log10_probabilities(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each unit after the PLACES units in its row of ``before``."""
-        query = np.zeros((len(units), WIDTH), np.float32)
-        for place in range(PLACES):
-            query += (self.context * self.place[place])[before[:, place]]
-        scores = query @ self.output.T + self.bias
-        own = scores[np.arange(len(units)), units]
-        highest = scores.max(axis=1)
-        np.exp(scores - highest[:, None], out=scores)
-        return (own - highest - np.log(scores.sum(axis=1))) / np.float32(np.log(10))
+        query = np.ones((len(units), WIDTH + 1), np.float32)
+        query[:, :WIDTH] = sum(self.context[before[:, place]] * self.place[place] for place in range(PLACES))
+        classes, found = self.layout.of(units), np.empty(len(units), np.float32)
+        for begin in range(0, len(units), BATCH):
+            part = slice(begin, begin + BATCH)
+            found[part] = _log_share(query[part] @ self.top.T, classes[part])
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(self.layout.heads, self.layout.classes + 1))
+        for number, (begin, end) in enumerate(zip(ends, ends[1:]), self.layout.heads):
+            block = self.layout.block(number)
+            for first in range(begin, end, BATCH):
+                rows = order[first:min(first + BATCH, end)]
+                found[rows] += _log_share(query[rows] @ self.word[block].T, units[rows] - block.start)
+        return found / np.float32(np.log(10))
+
+
+def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log of the share that the exponential of each row's own score has in the row."""
+    scores -= scores.max(axis=1)[:, None]
+    chosen = scores[np.arange(len(own)), own]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class Trainer:
     """Noise-contrastive steps on one copy of the model, with rates that fall by parameter."""
 
-    def __init__(self, start: np.ndarray, shares: np.ndarray, seed: int):
-        self.model, self.squares = Model(start.copy()), np.full(len(start), 1e-6, np.float32)
-        self.shares, self.log_noise = shares, np.log(NOISE * shares).astype(np.float32)
+    def __init__(self, layout: Layout, start: np.ndarray, seed: int):
+        self.layout, self.model = layout, Model(layout, start.copy())
+        self.squares = Model(layout, np.full(len(start), 1e-6, np.float32))
+        self.log_noise = np.log(NOISE * layout.class_shares).astype(np.float32)
         self.random = np.random.default_rng(seed)
 
     def step(self, before: np.ndarray, units: np.ndarray) -> None:
-        m, n = self.model, len(units)
+        m, n, classes = self.model, len(units), self.layout.of(units)
         seen = m.context[before]
-        query = np.einsum("npw,pw->nw", seen, m.place)
-        noise = self.random.choice(UNITS, NOISE, p=self.shares)
-        real = np.einsum("nw,nw->n", query, m.output[units]) + m.bias[units] - self.log_noise[units]
-        false = query @ m.output[noise].T + m.bias[noise] - self.log_noise[noise]
-        up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-        down = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        step = Model(np.zeros_like(m.flat))
-        to_query = up[:, None] * m.output[units] + down @ m.output[noise]
-        step.output[:] = _summed(units, up[:, None] * query, UNITS)
-        np.add.at(step.output, noise, down.T @ query)
-        step.bias[:] = np.bincount(units, up, UNITS) + np.bincount(noise, down.sum(axis=0), UNITS)
-        step.place[:] = np.einsum("nw,npw->pw", to_query, seen)
-        for place in range(PLACES):
-            step.context[:] += _summed(before[:, place], to_query * m.place[place], UNITS + 1)
-        step.flat /= n
-        self.squares += step.flat ** 2
-        m.flat += RATE * step.flat / np.sqrt(self.squares)
-
-
-def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sums of ``values`` by row number."""
-    places = rows[:, None] * WIDTH + np.arange(WIDTH)
-    return np.bincount(places.ravel(), values.ravel(), n * WIDTH).reshape(n, WIDTH)
-
-
-def contexts(texts: list[np.ndarray]) -> np.ndarray:
-    """For every unit of the texts, the PLACES units before it; UNITS stands before a text."""
-    pad = np.full(PLACES, UNITS, np.int64)
-    flat = np.concatenate([part for units in texts for part in (pad, units)])
-    own = np.concatenate([np.arange(len(units)) for units in texts])
-    begin = np.repeat(np.cumsum([0, *(len(units) + PLACES for units in texts[:-1])]) + PLACES, [len(u) for u in texts])
+        query = np.ones((n, WIDTH + 1), np.float32)
+        query[:, :WIDTH] = np.einsum("npw,pw->nw", seen, m.place)
+        noise = self.random.choice(self.layout.classes, NOISE, p=self.layout.class_shares)
+        up = _sigmoid(self.log_noise[classes] - np.einsum("nw,nw->n", query, m.top[classes]))
+        down = -_sigmoid(query @ m.top[noise].T - self.log_noise[noise])
+        to_query = up[:, None] * m.top[classes] + down @ m.top[noise]
+        tail = np.flatnonzero(units >= self.layout.heads)
+        words, steps = self.within(query[tail], units[tail], classes[tail])
+        to_query[tail] += np.einsum("nk,nkw->nw", steps, m.word[words])
+        to_query = to_query[:, :WIDTH]
+        self.change("top", np.concatenate([classes, noise]), np.concatenate([up[:, None] * query, down.T @ query]), n)
+        self.change("word", words.ravel(), (steps[:, :, None] * query[tail][:, None]).reshape(-1, WIDTH + 1), n)
+        self.change("context", before.ravel(), (to_query[:, None] * m.place).reshape(-1, WIDTH), n)
+        self.change("place", np.arange(PLACES), np.einsum("nw,npw->pw", to_query, seen), n)
+
+    def within(self, query: np.ndarray, units: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit and noise from its class, and how far the score of each is to move."""
+        layout = self.layout
+        begin = layout.heads + (classes - layout.heads) * layout.size
+        end = np.minimum(begin + layout.size, layout.units)
+        low = layout.until[begin] - layout.shares[begin]
+        mass = layout.until[end - 1] - low
+        drawn = np.searchsorted(layout.until, low[:, None] + mass[:, None] * self.random.random((len(units), WORD_NOISE)))
+        words = np.column_stack([units, np.clip(drawn, begin[:, None], end[:, None] - 1)])
+        scores = np.einsum("nw,nkw->nk", query, self.model.word[words]) - np.log(WORD_NOISE * layout.shares[words] / mass[:, None])
+        steps = -_sigmoid(scores)
+        steps[:, 0] += 1
+        return words, steps.astype(np.float32)
+
+    def change(self, name: str, rows: np.ndarray, steps: np.ndarray, n: int) -> None:
+        """Move the rows of a parameter by the sums of their steps; only these rows are touched."""
+        used, at = np.unique(rows, return_inverse=True)
+        width = steps.shape[1]
+        places = at[:, None] * width + np.arange(width)
+        sums = np.bincount(places.ravel(), steps.ravel(), len(used) * width).reshape(-1, width) / n
+        squares = getattr(self.squares, name)
+        squares[used] += sums ** 2
+        getattr(self.model, name)[used] += RATE * sums / np.sqrt(squares[used])
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def contexts(texts: list[np.ndarray], units: int) -> np.ndarray:
+    """For every unit of the texts, the PLACES units before it; ``units`` stands before a text."""
+    pad = np.full(PLACES, units, np.int64)
+    flat = np.concatenate([part for text in texts for part in (pad, text)])
+    own = np.concatenate([np.arange(len(text)) for text in texts])
+    begin = np.repeat(np.cumsum([0, *(len(text) + PLACES for text in texts[:-1])]) + PLACES, [len(t) for t in texts])
     return flat[(begin + own)[:, None] - np.arange(1, PLACES + 1)]
 
 
 def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Average the copies that the tasks train; each round goes over another part of the documents."""
+    """Average each parameter over the copies that changed it, one by each task; each round goes over another part of the documents."""
     context = training.sparkSession.sparkContext
-    shared, flat = context.broadcast(vocabulary), Model.initial(vocabulary.unit_shares).flat
+    shared, flat = context.broadcast(vocabulary), Model.initial(vocabulary.layout).flat
     for number in range(ROUNDS):
         given = context.broadcast(flat)
 
         def run(batches, given=given, number=number):
             lexicon, seen, held = Lexicon(shared.value), 0, []
-            trainer = Trainer(given.value, shared.value.unit_shares, number)
+            trainer = Trainer(shared.value.layout, given.value, number)
 
             def learn():
-                before, units = contexts(held), np.concatenate(held)
+                before, units = contexts(held, shared.value.layout.units), np.concatenate(held)
                 order = trainer.random.permutation(len(units))
                 for begin in range(0, len(order), BATCH):
                     trainer.step(before[order[begin:begin + BATCH]], units[order[begin:begin + BATCH]])
@@ -243,10 +309,11 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                         learn()
             if held:
                 learn()
-            if seen:
-                yield pa.RecordBatch.from_pydict(
-                    {"at": np.arange(len(given.value)), "value": trainer.model.flat.astype(float) * seen,
-                     "seen": np.full(len(given.value), float(seen))})
+            changed = np.flatnonzero(trainer.model.flat != given.value)
+            for begin in range(0, len(changed), 100_000):
+                at = changed[begin:begin + 100_000]
+                yield pa.RecordBatch.from_pydict({"at": at, "value": trainer.model.flat[at].astype(float) * seen,
+                                                  "seen": np.full(len(at), float(seen))})
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
         sums = (part.mapInArrow(run, "at long, value double, seen double")
@@ -263,24 +330,34 @@ def score_common(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> D
     shared, given = context.broadcast(vocabulary), context.broadcast(flat)
 
     def start():
-        lexicon, model = Lexicon(shared.value), Model(given.value)
+        lexicon, model = Lexicon(shared.value), Model(shared.value.layout, given.value)
         logs = np.append(np.log10(shared.value.counts + SMOOTHING), 0.0)  # the last is for rank -1
 
         def compute(batch):
             out = {name: [] for name in ("n_tokens", "n_common", "base_log", "model_log", "rare")}
+            held = []
+
+            def predict():
+                if held:
+                    begins = np.cumsum([0, *map(len, held[:-1])])
+                    found = model.log10_probabilities(contexts(held, model.layout.units), np.concatenate(held))
+                    for predicted in np.add.reduceat(found.astype(float), begins).tolist():
+                        out["model_log"].append(predicted + within[len(out["model_log"])])
+                    held.clear()
+
+            within = []
             for text in batch["text"]:
                 numbers = lexicon.numbers(text)
                 ranks, units = lexicon.ranks[numbers], lexicon.units[numbers]
-                before, predicted = contexts([units]), 0.0
-                for begin in range(0, len(units), BATCH):
-                    part = slice(begin, begin + BATCH)
-                    predicted += float(model.log10_probabilities(before[part], units[part]).sum(dtype=float))
-                within = logs[ranks[units >= OWN_UNITS]].sum() - shared.value.unit_logs[units].sum()
+                within.append(float(logs[ranks[shared.value.grouped[units]]].sum() - shared.value.unit_logs[units].sum()))
                 out["n_tokens"].append(len(numbers))
                 out["n_common"].append(int((ranks >= 0).sum()))
                 out["base_log"].append(float(logs[ranks].sum()))
-                out["model_log"].append(predicted + float(within))
                 out["rare"].append(lexicon.hashes[numbers[ranks < 0]])
+                held.append(units)
+                if sum(map(len, held)) >= 64 * BATCH:
+                    predict()
+            predict()
             return {"doc_id": batch["doc_id"], "held_out": batch["held_out"], **out}
         return compute
 
