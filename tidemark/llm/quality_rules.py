@@ -62,21 +62,19 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.length(F.bin(F.size("words").cast("long"))).alias("place_bits"))
-    # A window is one number: its hash above, its place in the text below. Sorting
-    # puts equal windows side by side, and the low bits then say where they stand.
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
+    # Sorting by hash puts equal windows side by side; their places say where they stand.
     windows = counted.withColumn("windows", F.expr("""
         sort_array(if(n_words >= 3,
-            transform(sequence(0L, n_words - 3), i -> shiftleft(xxhash64(
-                words[cast(i as int)], words[cast(i as int) + 1], words[cast(i as int) + 2]), place_bits) | i),
-            cast(array() as array<bigint>)))""")).drop("words")
+            transform(sequence(0L, n_words - 3), i -> named_struct('hash', xxhash64(
+                words[cast(i as int)], words[cast(i as int) + 1], words[cast(i as int) + 2]), 'place', i)),
+            cast(array() as array<struct<hash: bigint, place: bigint>>)))""")).drop("words")
     repeated = windows.withColumn("places", F.expr("""
         sort_array(transform(
             filter(windows, (w, k) ->
-                (k > 0 and shiftright(windows[k - 1], place_bits) = shiftright(w, place_bits)) or
-                (k < size(windows) - 1 and shiftright(windows[k + 1], place_bits) = shiftright(w, place_bits))),
-            w -> w & (shiftleft(1L, place_bits) - 1)))"""))
+                (k > 0 and windows[k - 1].hash = w.hash) or
+                (k < size(windows) - 1 and windows[k + 1].hash = w.hash)),
+            w -> w.place))"""))
     covered = F.expr("""
         aggregate(places, named_struct('n', 0L, 'last', -3L),
                   (a, p) -> named_struct('n', a.n + least(3L, p - a.last), 'last', p), a -> a.n)""")
