@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tidemark.session import fresh_dir
 
 #: Keys of documents without an id are below this; ids themselves are above.
 LEAST_ID = -(2**62)
+#: Most groups of rows that are sent to every task.
+MOST_SENT = 50_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,6 +30,34 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, 3 and so on over all rows in this order.
+
+    Rows are dealt by ranges and written once with their place in the range, so
+    that no task holds more than a range. Only the sizes of the ranges are collected.
+    """
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stage(dealt.withColumn("place", F.monotonically_increasing_id()), "in-order")
+    sizes = sorted(placed.groupBy(F.shiftright("place", 33).alias("range")).count().collect())
+    before = list(accumulate((size for _, size in sizes), initial=1))
+    begins = df.sparkSession.createDataFrame([(r, n) for (r, _), n in zip(sizes, before)], "range long, begin long")
+    return (placed.withColumn("range", F.shiftright("place", 33)).join(F.broadcast(begins), "range")
+            .select(*df.columns, (F.col("begin") + F.col("place").bitwiseAND(F.lit(2**33 - 1))).alias(name)))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows with the group of their key, however many rows one group has.
+
+    ``size`` is the column of ``groups`` with the number of their rows. A group
+    with more than a MOST_SENT-th of all rows is sent to every task, which are at
+    most so many groups; only the rows of smaller ones are shuffled by key.
+    """
+    limit = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) > limit / MOST_SENT
+    large, small = F.broadcast(groups.where(is_large)), groups.where(~is_large)
+    return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(small, key))
+
+
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters and expressions read instead of computing them again.
 

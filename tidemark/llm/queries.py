@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.chat import rotate_perspectives
 from tidemark.llm.common import read_table
 from tidemark.llm.decontamination import find_contamination, is_contaminated
+from tidemark.llm.divergence import audit_sources
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.licences import scan_licences
 from tidemark.llm.line_dedup import drop_repeated_lines
@@ -19,7 +20,10 @@ from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import find_near_duplicates
 from tidemark.llm.quality_rules import apply_policy, policy_mask, rule_ledger
+from tidemark.llm.resampling import resample
 from tidemark.llm.sharding import assign_shards
+from tidemark.llm.warc import archive_pages, page_of, read_archives
+from tidemark.session import fresh_dir
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +85,23 @@ def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each conversation as training samples from every participant's point of view."""
     return rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each source of a language, how far the others are from it and which terms it overuses."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives hold of each page, once all pages have been written to them."""
+    folder = fresh_dir(spark, "archives")
+    archive_pages(read_table(spark, tables_dir, "pages"), folder)
+    found = read_archives(spark, folder, "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long")
+    return found.select(page_of("record_id").alias("page_id"), "payload_bytes",
+                        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+                        page_of("refers_to").alias("refers_to"))
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn to resemble the benchmark, ranked."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
