@@ -11,8 +11,8 @@ schema asks for it::
 
 The conditions are options because Spark 4.1 shares the filters it pushes down to a
 Python source between all uses of one loaded DataFrame, which loses rows.
-Archives may be compressed by record (``.warc.gz``). Paths are opened with pyarrow's
-file systems, on the executors too.
+Archives are written with every record compressed by itself (``.warc.gz``) and read
+with or without that. Paths are opened with pyarrow's file systems, on the executors too.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ FIELDS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri
           "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest", "content_type": "content-type"}
 SCHEMA = ", ".join(f"{name} string" for name in FIELDS) + ", payload_bytes long, payload binary"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Compression of each written record, 1 to 9.
+LEVEL = 4
 #: Bytes after which a task begins another archive, and bytes of small archives that one task reads.
 LARGEST_ARCHIVE, READ_TOGETHER = 256 << 20, 64 << 20
 #: Bytes and records that a task holds before it passes them on.
@@ -85,14 +87,14 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None or size > LARGEST_ARCHIVE:
                     if out:
                         out.close()
-                    names.append(f"{uuid4().hex}.warc")
+                    names.append(f"{uuid4().hex}.warc.gz")
                     out, size = system.open_output_stream(f"{folder}/_{names[-1]}"), 0
-                size += out.write(record({
+                size += out.write(gzip.compress(record({
                     "WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id'] or uuid4().urn}>",
                     "WARC-Date": self.date, "WARC-Target-URI": row["target_uri"],
                     "WARC-Refers-To": row["refers_to"] and f"<{row['refers_to']}>",
                     "WARC-Profile": SAME_PAYLOAD if row["record_type"] == "revisit" else None,
-                    "WARC-Payload-Digest": row["payload_digest"]}, row["payload"], row["payload_bytes"]))
+                    "WARC-Payload-Digest": row["payload_digest"]}, row["payload"], row["payload_bytes"]), LEVEL))
         if out:
             out.close()
         return Written(names)
