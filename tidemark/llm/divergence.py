@@ -29,7 +29,7 @@ SMOOTHING, SCALE = 5, 1_000_000_000
 #: Terms counted in a task before it passes the counts on.
 HELD_TERMS = 500_000
 #: Most shares (terms times sources) that are compared in one task.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 250_000
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
