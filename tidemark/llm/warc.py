@@ -88,7 +88,7 @@ class WarcWriter(DataSourceArrowWriter):
                     if out:
                         out.close()
                     names.append(f"{uuid4().hex}.warc.gz")
-                    out, size = system.open_output_stream(f"{folder}/_{names[-1]}"), 0
+                    out, size = system.open_output_stream(f"{folder}/_{names[-1]}", compression=None), 0
                 size += out.write(gzip.compress(record({
                     "WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id'] or uuid4().urn}>",
                     "WARC-Date": self.date, "WARC-Target-URI": row["target_uri"],
@@ -110,23 +110,24 @@ class WarcWriter(DataSourceArrowWriter):
             system.delete_file(f"{folder}/_{name}")
 
 
-def read_header(archive: io.BufferedIOBase) -> dict[str, str] | None:
-    """The fields up to the next empty line, by lower-case name; None at the end of the archive."""
-    line = archive.readline()
-    while line in (b"\r\n", b"\n"):
-        line = archive.readline()
-    if not line:
-        return None
+def read_header(archive: io.BufferedIOBase) -> tuple[dict[str, str], int]:
+    """The fields up to the next empty line, by lower-case name, and the bytes read; 0 at the end of the archive."""
     fields: dict[str, str] = {}
-    name = ""
-    while (line := archive.readline().decode("utf-8", "replace").rstrip("\r\n")):
-        if line[0] in " \t":  # a folded line goes on with the last field
-            fields[name] = f"{fields.get(name, '')} {line.strip()}"
-        else:
-            name, _, value = line.partition(":")
+    name, begun, size = "", False, 0
+    while line := archive.readline():
+        size += len(line)
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        if not text and begun:
+            break
+        if text and not begun:  # the version comes first
+            begun = True
+        elif text[:1] in (" ", "\t"):  # a folded line goes on with the last field
+            fields[name] = f"{fields.get(name, '')} {text.strip()}"
+        elif text:
+            name, _, value = text.partition(":")
             name = name.strip().lower()
             fields[name] = value.strip()
-    return fields
+    return fields, size if begun else 0
 
 
 def skip(archive: io.BufferedIOBase, size: int) -> None:
@@ -139,7 +140,8 @@ def skip(archive: io.BufferedIOBase, size: int) -> None:
 
 def records(archive: io.BufferedIOBase, wanted: Callable[[dict], bool], with_payload: bool) -> Iterator[dict]:
     """The records whose header fields are wanted, as columns."""
-    while (header := read_header(archive)) is not None:
+    while (read := read_header(archive))[1]:
+        header = read[0]
         left = int(header.get("content-length", 0))
         row = {column: header.get(name) for column, name in FIELDS.items()}
         for name in ("record_id", "refers_to"):
@@ -149,9 +151,8 @@ def records(archive: io.BufferedIOBase, wanted: Callable[[dict], bool], with_pay
             continue
         size = None
         if left and (row["content_type"] or "").startswith("application/http"):
-            begin = archive.tell()
-            http = read_header(archive) or {}
-            left -= archive.tell() - begin
+            http, head = read_header(archive)
+            left -= head
             if row["record_type"] == "revisit" and http.get("content-length", "").isdigit():
                 size = int(http["content-length"])
         row["payload_bytes"] = left if size is None else size
