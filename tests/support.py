@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["change_feed", "order_snapshot", "capture_subscriptions", "saved_positions", "image_columns"]
+TABLES = ["change_feed", "order_snapshot", "capture_subscriptions", "saved_positions", "image_columns", "next_day_feed"]
 
 
 def data_dir(scale: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.labels import op_label
 from tidemark.operators.images import ColumnSpec, TableSpec, decode_images
 from tidemark.operators.records import classify_records, decode_envelope, distinct_positions
-from tidemark.operators.state import latest_state, net_changes, row_history
+from tidemark.operators.state import keyed_entries, latest_per_key, latest_state, net_changes, row_history
 from tidemark.sources.feed import RAW_FEED_SCHEMA
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -116,3 +116,21 @@ def test_history_and_net_changes(spark):
                     ('{"id":4}', 7, None)]
     net = {r["row_key"]: r["net_op"] for r in net_changes(ch, ["id"]).collect()}
     assert net == {'{"id":1}': "r", '{"id":3}': "d", '{"id":4}': "c"}
+
+
+def test_only_the_latest_entry_of_a_task_is_shuffled(spark):
+    changes = decode_envelope(raw(spark, [env("c", 1, after={"id": 1}), env("u", 2, after={"id": 1})]))
+    top = latest_per_key(keyed_entries(changes, ["id"]), ["db", "tbl", "row_key"])
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_filter_on_decoded_values_repeats_no_decoding(spark):
+    changes = decode_envelope(raw(spark, [env("c", 1, after={"id": 1, "total": "x"})]))
+    decoded = decode_images(changes, SPEC)
+    spark.conf.set("spark.sql.debug.maxToStringFields", 10_000)
+    try:
+        plans = [frame._jdf.queryExecution().optimizedPlan().toString().lower()
+                 for frame in (decoded, decoded.where("size(decode_errors) > 0 and id is not null"))]
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plans[0].count("variant") == plans[1].count("variant") > 0

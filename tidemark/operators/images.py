@@ -83,7 +83,7 @@ def image_of(op: Column | None = None) -> Column:
 def _decode_stages(df: DataFrame, plan: list[tuple[str, ColumnSpec, Column | None]],
                    with_errors: bool, errors_col: str) -> DataFrame:
     """Run staged decoders for (output name, column spec, guard) triples over column ``_img``."""
-    tmp_cols: list[str] = []
+    given = [F.col(f"`{name}`") for name in df.columns if name != "_img"]
     raws = {}
     for i, (_, c, guard) in enumerate(plan):
         raw = field(F.col("_img"), c.name)
@@ -91,28 +91,22 @@ def _decode_stages(df: DataFrame, plan: list[tuple[str, ColumnSpec, Column | Non
     df = df.select("*", *[e.alias(n) for n, e in raws.items()])
     df = df.select("*", *[F.schema_of_variant(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(len(plan))],
                    *[present(F.col(f"_r{i}")).alias(f"_p{i}") for i in range(len(plan))])
-    tmp_cols += list(raws) + [f"_t{i}" for i in range(len(plan))] + [f"_p{i}" for i in range(len(plan))]
     decs = [decoder(f"_r{i}", f"_t{i}", f"_x{i}", c.spark_type, c.wire_encoding, c.decimal_scale)
             for i, (_, c, _) in enumerate(plan)]
     depth = max((len(d.steps) for d in decs), default=0)
     for k in range(depth):
         stage = {n: e for d in decs if k < len(d.steps) for n, e in d.steps[k].items()}
         df = df.select("*", *[e.alias(n) for n, e in stage.items()])
-        tmp_cols += list(stage)
-    finals = []
-    for i, ((name, c, _), d) in enumerate(zip(plan, decs)):
-        has = F.col(f"_p{i}")
-        finals.append(F.when(has & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(f"_v{i}_typed"))
-        tmp_cols += [f"_f{i}", f"_v{i}_typed"]
-    df = df.select("*", *finals)
+    typed = [F.when(F.col(f"_p{i}") & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(f"_v{i}_typed")
+             for i, ((_, c, _), d) in enumerate(zip(plan, decs))]
+    df = df.select("*", *typed)
     # A present value without a typed one has failed, at whatever step.
-    df = df.select("*", *[F.col(f"_v{i}_typed").alias(name) for i, (name, _, _) in enumerate(plan)],
-                   *[F.coalesce(F.col(f"_p{i}") & F.col(f"_v{i}_typed").isNull(), F.lit(False)).alias(f"_f{i}")
-                     for i in range(len(plan))])
+    made = [F.col(f"_v{i}_typed").alias(name) for i, (name, _, _) in enumerate(plan)]
     if with_errors:
-        df = df.withColumn(errors_col, F.array_compact(
-            F.array(*[F.when(F.col(f"_f{i}"), F.lit(c.name)) for i, (_, c, _) in enumerate(plan)])))
-    return df.drop("_img", *tmp_cols)
+        failed = [F.when(F.col(f"_p{i}") & F.col(f"_v{i}_typed").isNull(), F.lit(c.name)) for i, (_, c, _) in enumerate(plan)]
+        made.append(F.array_compact(F.array(*failed)).cast("array<string>").alias(errors_col))
+    # A generator of one row: no filter on what is made moves below it and repeats the decoding.
+    return df.select(*given, F.inline(F.array(F.struct(*made)))) if made else df.select(*given)
 
 
 def decode_images(changes: DataFrame, spec: TableSpec, image: Column | None = None,

@@ -31,7 +31,7 @@ def _names(cols):
 def schema_records(raw: DataFrame) -> DataFrame:
     """Schema-change records (a ``ddl`` field and no ``op``), one row per landed copy.
 
-    Output: seq, db (``databaseName``, else ``source.db``), tbl (``source.table``),
+    Output: seq, database_name, db (the same, else ``source.db``), tbl (``source.table``),
     ddl, table_changes (VARIANT array, NULL if absent or not an array), landed_at.
     """
     recs = parse_records(raw).where(F.col("record_class") == "schema_change")
@@ -39,6 +39,7 @@ def schema_records(raw: DataFrame) -> DataFrame:
     seq = field(env, "source", "seq")
     return recs.select(
         F.when(F.schema_of_variant(seq) == "BIGINT", F.try_variant_get(seq, "$", "bigint")).alias("seq"),
+        field(env, "databaseName", type_="string").alias("database_name"),
         F.coalesce(field(env, "databaseName", type_="string"), field(env, "source", "db", type_="string")).alias("db"),
         field(env, "source", "table", type_="string").alias("tbl"),
         field(env, "ddl", type_="string").alias("ddl"),
@@ -57,7 +58,7 @@ def schema_changes(raw: DataFrame) -> DataFrame:
     first = recs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     cols = F.try_variant_get(F.try_element_at(F.col("table_changes"), F.lit(1)), "$.table.columns", _COLUMNS)
     usable = cols.isNotNull() & (F.size(cols) > 0)
-    return first.select("seq", "db", "tbl", "ddl",
+    return first.select("seq", F.col("database_name").alias("db"), "tbl", "ddl",
                         F.when(usable, _sorted_columns(cols)).alias("columns"),
                         F.coalesce(usable, F.lit(False)).alias("usable"))
 

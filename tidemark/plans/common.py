@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,13 @@ def both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed(spark, tables_dir).unionByName(read_feed(spark, table_path(tables_dir, "next_day_feed")))
 
 
+def landed_days(records: DataFrame) -> Iterator[tuple[dt.date, DataFrame]]:
+    """The records of each UTC day on which any landed, in order; a run over one day reads no other."""
+    for (day,) in sorted(records.select(F.to_date("landed_at")).distinct().collect()):
+        begin = F.lit(day).cast("timestamp")
+        yield day, records.where((F.col("landed_at") >= begin) & (F.col("landed_at") < begin + F.expr("interval 1 day")))
+
+
 def all_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded changes, one row per position."""
     return changes(feed(spark, tables_dir))
@@ -90,3 +100,7 @@ WITH rec AS (
     FROM chg) WHERE rn = 1
 )
 """
+
+#: The same over the feed and the day that follows it.
+BOTH_FEEDS_CHANGES_SQL = CHANGES_SQL.replace(
+    "FROM change_feed", "FROM (SELECT * FROM change_feed UNION ALL SELECT * FROM next_day_feed)")

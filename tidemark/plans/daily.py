@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.images import TableSpec, decode_images
-from tidemark.plans.common import feed, specs
+from tidemark.plans.common import feed, landed_days, specs
 from tidemark.session import fresh_dir
 from tidemark.sources.feed import read_feed, table_path
 from tidemark.streaming.replicate import changed_rows, live_rows, merge_batch
@@ -17,12 +17,10 @@ from tidemark.streaming.replicate import changed_rows, live_rows, merge_batch
 def incremental_replica_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows of every declared table after each daily run, which reads only the records landed that day."""
     records, tables, root = feed(spark, tables_dir), specs(spark, tables_dir), fresh_dir(spark, "daily-replicas")
-    days = sorted(row[0] for row in records.select(F.to_date("landed_at")).distinct().collect())
-    counts = []
-    for number, day in enumerate(days):
-        begin = F.lit(day).cast("timestamp")
-        landed = (F.col("landed_at") >= begin) & (F.col("landed_at") < begin + F.expr("interval 1 day"))
-        merge_batch(records.where(landed), number, tables, root)
+    days, counts = [], []
+    for number, (day, landed) in enumerate(landed_days(records)):
+        days.append(day)
+        merge_batch(landed, number, tables, root)
         counts.append(live_rows(spark, root, number).groupBy("db", "tbl").agg(F.count("*").alias("live_rows"))
                       .select(F.lit(day).alias("batch_day"), "db", "tbl", "live_rows"))
     runs = spark.createDataFrame([(day, *table) for day in days for table in tables], "batch_day date, db string, tbl string")
