@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 #: Keys with more rows than this are split into ranges of about this many rows.
 DEFAULT_HOT_ROWS = 2_000_000
 #: Most hot keys we ever broadcast; rows / hot_rows bounds the count anyway.
@@ -28,8 +30,6 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left
     computed once and its lineage is cut) and counted; it is broadcast when
     it has at most ``max_rows`` rows and shuffled like any join otherwise.
     """
-    from tidemark.session import checkpoint_root
-
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
     n = small.count()
@@ -47,25 +47,33 @@ def _hot_ranges(df: DataFrame, keys: list[str], order: str, hot_rows: int) -> Da
     return hot.select(*keys, "_lo", width.alias("_width"))
 
 
-def _with_ranges(df: DataFrame, keys: list[str], order: str, hot_rows: int) -> DataFrame:
-    hot = _hot_ranges(df, keys, order, hot_rows)
-    tagged = join_small(df, hot, keys, "left")
+def _with_ranges(df: DataFrame, keys: list[str], order: str, hot_rows: int) -> DataFrame | None:
+    """Rows with the range of their key that they fall into; None if no key is hot."""
+    checkpoint_root(df.sparkSession)
+    hot = _hot_ranges(df, keys, order, hot_rows).checkpoint()
+    if hot.isEmpty():
+        return None
+    side = F.broadcast(hot) if hot.count() <= MAX_BROADCAST_ROWS else hot
     bucket = F.when(F.col("_width").isNotNull(),
                     F.floor((F.col(order) - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0))
-    return tagged.withColumn("_range", bucket.cast("long"))
+    return df.join(side, keys, "left").withColumn("_range", bucket.cast("long"))
 
 
 def next_in_key(df: DataFrame, keys: list[str], order: str, out: str,
-                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, also: str | None = None) -> DataFrame:
     """Add ``out``: the next larger ``order`` value among rows of the same key (NULL for the last).
 
-    ``order`` must be a non-null integer column, unique within a key.
+    ``order`` must be a non-null integer column, unique within a key. With
+    ``also``, another column, ``out`` holds both values of the next row.
     """
+    value = F.struct(order, also) if also else F.col(order)
     tagged = _with_ranges(df, keys, order, hot_rows)
+    if tagged is None:
+        return df.withColumn(out, F.lead(value).over(Window.partitionBy(*keys).orderBy(order)))
     w = Window.partitionBy(*keys, "_range").orderBy(order)
-    scanned = tagged.withColumn("_lead", F.lead(order).over(w))
+    scanned = tagged.withColumn("_lead", F.lead(value).over(w))
     hot_rows_only = tagged.where(F.col("_width").isNotNull())
-    mins = hot_rows_only.groupBy(*keys, "_range").agg(F.min(order).alias("_rmin"))
+    mins = hot_rows_only.groupBy(*keys, "_range").agg(F.min(value).alias("_rmin"))
     w2 = Window.partitionBy(*keys).orderBy("_range")
     carry = mins.select(*keys, "_range", F.lead("_rmin").over(w2).alias("_carry"))
     joined = join_small(scanned, carry, keys + ["_range"], "left")
@@ -80,6 +88,9 @@ def max_before_in_key(df: DataFrame, keys: list[str], order: str, value: str, ou
     ``order`` must be a non-null integer column (ties are allowed and excluded).
     """
     tagged = _with_ranges(df, keys, order, hot_rows)
+    if tagged is None:
+        before = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(before))
     w = (Window.partitionBy(*keys, "_range").orderBy(order)
          .rangeBetween(Window.unboundedPreceding, -1))
     scanned = tagged.withColumn("_local", F.max(value).over(w))

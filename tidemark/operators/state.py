@@ -49,8 +49,10 @@ def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None,
     """
     carry = [c for c in (carry or []) if c in changes.columns]
     key_of = keys if callable(keys) else (lambda img: key_json(img, keys))
-    before_key = key_of(F.col("before"))
-    after_key = key_of(F.col("after"))
+    # Made once by a generator of one row, and not again in each place that uses them.
+    changes = changes.select("*", F.inline(F.array(F.struct(
+        key_of(F.col("before")).alias("_before_key"), key_of(F.col("after")).alias("_after_key")))))
+    before_key, after_key = F.col("_before_key"), F.col("_after_key")
     main_key = F.when(F.col("op") == "d", before_key).otherwise(after_key)
     moved = (F.col("op") == "u") & before_key.isNotNull() & ~before_key.eqNullSafe(after_key)
     entry = "struct<row_key:string,op:string,image:variant,implied:boolean>"

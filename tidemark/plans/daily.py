@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.images import TableSpec, decode_images
-from tidemark.plans.common import feed, landed_days, specs
+from tidemark.plans.common import both_feeds, feed, landed_days, specs
 from tidemark.session import fresh_dir
 from tidemark.sources.feed import read_feed, table_path
 from tidemark.streaming.replicate import changed_rows, live_rows, merge_batch
+from tidemark.streaming.row_versions import merge_day, row_versions
 
 
 def incremental_replica_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +84,15 @@ def order_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refreshed = ~F.struct(*after.columns).eqNullSafe(F.col("known"))
     return saved(before.join(affected, "id", "left_anti").withColumn("refreshed", F.lit(False)).unionByName(
         after.join(known, "id", "left").select(*after.columns, refreshed.alias("refreshed"))), 1)
+
+
+def row_history_refresh(spark: SparkSession, tables_dir: str, buckets: int = 4) -> DataFrame:
+    """Every version of every row of the declared tables, kept by daily runs over the feed and the day that follows.
+
+    ``run_day`` is the run that gave the version its present form. ``buckets``
+    is for each table; see ``DEFAULT_BUCKETS`` for its choice.
+    """
+    tables, root = specs(spark, tables_dir), fresh_dir(spark, "row-versions")
+    for number, (day, landed) in enumerate(landed_days(both_feeds(spark, tables_dir))):
+        merge_day(landed, number, day, tables, root, buckets)
+    return row_versions(spark, root)

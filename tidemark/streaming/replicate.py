@@ -46,12 +46,28 @@ def version(spark: SparkSession, root: str, upto: int | None = None) -> tuple[in
     return -1, {}
 
 
-def read_buckets(spark: SparkSession, root: str, folders: dict[int, str]) -> DataFrame:
+def read_buckets(spark: SparkSession, root: str, folders: dict[int, str], schema: str = REPLICA_SCHEMA) -> DataFrame:
     """The stored entries, markers included, of the buckets in ``folders``."""
     if not folders:
-        return spark.createDataFrame([], REPLICA_SCHEMA)
+        return spark.createDataFrame([], schema)
     paths = [f"{root}/buckets/{folder}/part={bucket}" for bucket, folder in sorted(folders.items())]
-    return spark.read.schema(REPLICA_SCHEMA).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(rows: DataFrame, root: str, name: str) -> None:
+    """Write rows to the folder ``name``, by their column ``bucket``."""
+    (rows.withColumn("part", F.col("bucket")).hint("rebalance", "part")
+     .write.partitionBy("part").parquet(f"{root}/buckets/{name}"))
+
+
+def commit_version(spark: SparkSession, root: str, name: str, folders: dict[int, str]) -> None:
+    """Make ``folders`` the places of all buckets; ``name`` begins with the number of the batch."""
+    (spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
+     .write.parquet(f"{root}/versions/{name}"))
+
+
+def version_name(number: int) -> str:
+    return f"{number:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def batch_entries(batch: DataFrame, table_specs, buckets: int) -> DataFrame:
@@ -90,14 +106,12 @@ def merge_batch(batch: DataFrame, batch_id: int, table_specs, root: str, buckets
     latest.write.parquet(landed)
     entries = spark.read.schema(latest.schema).parquet(landed)
     touched = {row["bucket"] for row in entries.select("bucket").distinct().collect()}  # at most all buckets
-    name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    name = version_name(batch_id)
     if touched:
         stored = read_buckets(spark, root, {b: f for b, f in folders.items() if b in touched})
         merged = merge_entries(stored.select(*ENTRY_COLUMNS).unionByName(entries))
-        (merged.withColumn("bucket_batch", F.lit(batch_id).cast("long")).withColumn("part", F.col("bucket"))
-         .hint("rebalance", "part").write.partitionBy("part").parquet(f"{root}/buckets/{name}"))
-    places = sorted((folders | dict.fromkeys(touched, name)).items())
-    spark.createDataFrame(places, "bucket int, folder string").coalesce(1).write.parquet(f"{root}/versions/{name}")
+        write_buckets(merged.withColumn("bucket_batch", F.lit(batch_id).cast("long")), root, name)
+    commit_version(spark, root, name, folders | dict.fromkeys(touched, name))
 
 
 def changed_rows(spark: SparkSession, root: str, earlier: int, later: int) -> DataFrame:
