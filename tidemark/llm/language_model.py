@@ -2,7 +2,7 @@
 
 Words are counted over all training documents. Every word that is frequent
 enough to learn from is a prediction unit of its own, so the vocabulary grows
-with the corpus; a rarer word belongs to the unit of its ending, where its
+with the corpus, up to COMMON_WORDS units; a rarer word belongs to the unit of its ending, where its
 probability is its share of the counts. The model predicts the next unit from the
 units before it: their embeddings, weighted by place, add up to a query. The
 query is multiplied with the output vectors of all classes, and then with those
@@ -16,11 +16,13 @@ training document is used once. Scores are normalised over all units.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -35,7 +37,7 @@ SMOOTHING = 0.1
 LEAST_SEEN, ENDING_UNITS = 20, 64
 #: Words that are a class of their own, and the least number of other classes.
 HEADS, LEAST_CLASSES = 127, 64
-#: Words whose counts are sent to all tasks. The counts of all others are joined.
+#: Words whose counts are sent to all tasks, and so most words with a unit of their own. The counts of all others are joined.
 COMMON_WORDS = 400_000
 PLACES, WIDTH = 4, 16
 ROUNDS, NOISE, WORD_NOISE, BATCH, RATE = 2, 32, 8, 2048, 0.1
@@ -261,10 +263,9 @@ class Trainer:
 
     def change(self, name: str, rows: np.ndarray, steps: np.ndarray, n: int) -> None:
         """Move the rows of a parameter by the sums of their steps; only these rows are touched."""
-        used, at = np.unique(rows, return_inverse=True)
-        width = steps.shape[1]
-        places = at[:, None] * width + np.arange(width)
-        sums = np.bincount(places.ravel(), steps.ravel(), len(used) * width).reshape(-1, width) / n
+        order = np.argsort(rows, kind="stable")
+        begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        used, sums = rows[order[begins]], np.add.reduceat(steps[order], begins, axis=0) / n
         squares = getattr(self.squares, name)
         squares[used] += sums ** 2
         getattr(self.model, name)[used] += RATE * sums / np.sqrt(squares[used])
@@ -283,19 +284,37 @@ def contexts(texts: list[np.ndarray], units: int) -> np.ndarray:
     return flat[(begin + own)[:, None] - np.arange(1, PLACES + 1)]
 
 
+PARTS = ("context", "place", "top", "word")
+VALUES = [f"v{k}" for k in range(WIDTH + 1)]
+
+
+def changed_rows(model: Model, given: Model, seen: int) -> Iterator[pa.RecordBatch]:
+    """(part, row, seen, v0 ...): every embedding that training has changed, one row each."""
+    for number, part in enumerate(PARTS):
+        new = getattr(model, part)
+        rows = np.flatnonzero((new != getattr(given, part)).any(axis=1))
+        columns = [*new[rows].T, *np.zeros((len(VALUES) - new.shape[1], len(rows)), np.float32)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(rows), number, np.int32)), pa.array(rows.astype(np.int32)),
+             pa.array(np.full(len(rows), float(seen))), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
+            ["part", "row", "seen", *VALUES])
+
+
 def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Average each parameter over the copies that changed it, one by each task; each round goes over another part of the documents."""
-    context = training.sparkSession.sparkContext
-    shared, flat = context.broadcast(vocabulary), Model.initial(vocabulary.layout).flat
+    """Average each embedding over the copies that changed it, one by each task; each round goes over another part of the documents."""
+    context, layout = training.sparkSession.sparkContext, vocabulary.layout
+    # Pickled with its class: plain broadcasts name the class, which executors may not have installed.
+    shared, flat = context.broadcast(cloudpickle.dumps(vocabulary)), Model.initial(layout).flat
     for number in range(ROUNDS):
         given = context.broadcast(flat)
 
         def run(batches, given=given, number=number):
-            lexicon, seen, held = Lexicon(shared.value), 0, []
-            trainer = Trainer(shared.value.layout, given.value, number)
+            vocabulary = cloudpickle.loads(shared.value)
+            lexicon, seen, held = Lexicon(vocabulary), 0, []
+            trainer = Trainer(vocabulary.layout, given.value, number)
 
             def learn():
-                before, units = contexts(held, shared.value.layout.units), np.concatenate(held)
+                before, units = contexts(held, vocabulary.layout.units), np.concatenate(held)
                 order = trainer.random.permutation(len(units))
                 for begin in range(0, len(order), BATCH):
                     trainer.step(before[order[begin:begin + BATCH]], units[order[begin:begin + BATCH]])
@@ -309,29 +328,31 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                         learn()
             if held:
                 learn()
-            changed = np.flatnonzero(trainer.model.flat != given.value)
-            for begin in range(0, len(changed), 100_000):
-                at = changed[begin:begin + 100_000]
-                yield pa.RecordBatch.from_pydict({"at": at, "value": trainer.model.flat[at].astype(float) * seen,
-                                                  "seen": np.full(len(at), float(seen))})
+            yield from changed_rows(trainer.model, Model(vocabulary.layout, given.value), seen)
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
-        sums = (part.mapInArrow(run, "at long, value double, seen double")
-                .groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
-        if sums.num_rows:
-            flat = flat.copy()
-            flat[sums["at"].to_numpy()] = sums["value"].to_numpy()
+        means = (part.mapInArrow(run, "part int, row int, seen double, " + ", ".join(f"{v} float" for v in VALUES))
+                 .groupBy("part", "row").agg(*[(F.sum(F.col(v) * F.col("seen")) / F.sum("seen")).cast("float").alias(v) for v in VALUES])
+                 .toArrow())
+        model = Model(layout, flat.copy())
+        parts, rows = means["part"].to_numpy(), means["row"].to_numpy()
+        values = np.column_stack([means[v].to_numpy() for v in VALUES])
+        for place, name in enumerate(PARTS):
+            own, parameter = parts == place, getattr(model, name)
+            parameter[rows[own]] = values[own, :parameter.shape[1]]
+        flat = model.flat
     return flat
 
 
 def score_common(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> DataFrame:
     """What a task can tell of each text by itself, and ``rare``, the words whose counts it lacks."""
     context = docs.sparkSession.sparkContext
-    shared, given = context.broadcast(vocabulary), context.broadcast(flat)
+    shared, given = context.broadcast(cloudpickle.dumps(vocabulary)), context.broadcast(flat)
 
     def start():
-        lexicon, model = Lexicon(shared.value), Model(shared.value.layout, given.value)
-        logs = np.append(np.log10(shared.value.counts + SMOOTHING), 0.0)  # the last is for rank -1
+        vocabulary = cloudpickle.loads(shared.value)
+        lexicon, model = Lexicon(vocabulary), Model(vocabulary.layout, given.value)
+        logs = np.append(np.log10(vocabulary.counts + SMOOTHING), 0.0)  # the last is for rank -1
 
         def compute(batch):
             out = {name: [] for name in ("n_tokens", "n_common", "base_log", "model_log", "rare")}
@@ -349,7 +370,7 @@ def score_common(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> D
             for text in batch["text"]:
                 numbers = lexicon.numbers(text)
                 ranks, units = lexicon.ranks[numbers], lexicon.units[numbers]
-                within.append(float(logs[ranks[shared.value.grouped[units]]].sum() - shared.value.unit_logs[units].sum()))
+                within.append(float(logs[ranks[vocabulary.grouped[units]]].sum() - vocabulary.unit_logs[units].sum()))
                 out["n_tokens"].append(len(numbers))
                 out["n_common"].append(int((ranks >= 0).sum()))
                 out["base_log"].append(float(logs[ranks].sum()))
