@@ -24,7 +24,8 @@ from tidemark.llm.common import map_columns
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|iframe|textarea|title|svg|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)
+    |<svg\b[^>]*/>
+    |<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
     |<[!?/][^>]*>""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
@@ -49,13 +50,17 @@ LEFT_OUT_WORDS = set(
     "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo "
     "promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 KEPT = set("html body main article h1".split())
+#: Beginnings of class names that tell of a part elsewhere on the page, as in has-sidebar.
+ELSEWHERE = ("has-", "with-", "no-", "without-")
+#: Marks of readers' remarks, which can be longer than the article.
+REMARKS = set("comment comments disqus replies reply".split())
 
 
 class Element:
-    __slots__ = ("tag", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "children", "out", "remarks", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, out: bool = False):
-        self.tag, self.children, self.out = tag, [], out
+        self.tag, self.children, self.out, self.remarks = tag, [], out, False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -69,22 +74,48 @@ def left_out(tag: str, attributes: str, inside: list[Element]) -> bool:
     if tag in KEPT or not attributes:
         return False
     named = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    words = set(re.split(r"[^a-z0-9]+", f"{named.get('class', '')} {named.get('id', '')}".lower()))
+    names = f"{named.get('class', '')} {named.get('id', '')}".lower().split()
+    words = {word for name in names if not name.startswith(ELSEWHERE) for word in re.split(r"[^a-z0-9]+", name)}
     return (bool(words & LEFT_OUT_WORDS) or named.get("role", "").lower() in LEFT_OUT_ROLES
             or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "").lower()
             or re.search(r"(?:^|\s)hidden(?:\s|=|$)", re.sub(r"""=\s*("[^"]*"|'[^']*')""", "", attributes)) is not None)
 
 
+def holds_article(x: Element, page_chars: int) -> bool:
+    """Whether an element marked as something else is in fact around the article.
+
+    Some pages are a single form, or name their layout after one of its columns.
+    """
+    inside = in_order(x)
+    return any(y.tag in ("article", "main") for y in inside) or 2 * own_chars(inside) > page_chars
+
+
+def own_chars(elements: list[Element]) -> int:
+    """Characters of the texts directly in these elements, but for those in links."""
+    return sum(len(text.strip()) for x in elements if x.tag != "a" for text in x.children if isinstance(text, str))
+
+
+def prune(root: Element) -> Element:
+    """Drop the elements that are not part of any article, but for those around it."""
+    page_chars, open_ = own_chars(in_order(root)), [root]
+    while open_:
+        x = open_.pop()
+        x.children = [child for child in x.children if isinstance(child, str) or not child.out
+                      or child.tag in ("form", "div", "section") and not child.remarks and holds_article(child, page_chars)]
+        open_ += [child for child in x.children if isinstance(child, Element)]
+    return root
+
+
 def parse(html: str) -> Element:
-    """The page's elements and texts; what is left out has no children."""
+    """The page's elements and texts, without what is left out."""
     root = Element("body")
     open_, place = [root], 0
 
     def add_text(text: str) -> None:
-        if text and not any(x.out for x in open_[-1:]):
+        if text:
             open_[-1].children.append(unescape(text))
 
-    for token in TOKEN.finditer(html):
+    for token in TOKEN.finditer(html, 0, html.rfind(">") + 1):  # what follows the last tag is text
         add_text(html[place:token.start()])
         place = token.end()
         if not (tag := (token[3] or "").lower()):
@@ -101,13 +132,13 @@ def parse(html: str) -> Element:
                 break
             if open_[k].tag in WALLS:
                 break
-        element = Element(tag, open_[-1].out or left_out(tag, token[4], open_))
-        if not element.out:
-            open_[-1].children.append(element)
+        element = Element(tag, left_out(tag, token[4], open_))
+        element.remarks = element.out and bool(REMARKS & set(re.split(r"[^a-z0-9]+", token[4].lower())))
+        open_[-1].children.append(element)
         if tag not in EMPTY and not token[4].endswith("/"):
             open_.append(element)
     add_text(html[place:])
-    return root
+    return prune(root)
 
 
 def in_order(root: Element) -> list[Element]:
