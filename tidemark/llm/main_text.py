@@ -54,13 +54,14 @@ KEPT = set("html body main article h1".split())
 ELSEWHERE = ("has-", "with-", "no-", "without-")
 #: Marks of readers' remarks, which can be longer than the article.
 REMARKS = set("comment comments disqus replies reply".split())
+HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "children", "out", "remarks", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "children", "out", "sure", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, out: bool = False):
-        self.tag, self.children, self.out, self.remarks = tag, [], out, False
+        self.tag, self.children, self.out, self.sure = tag, [], out, False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -101,7 +102,7 @@ def prune(root: Element) -> Element:
     while open_:
         x = open_.pop()
         x.children = [child for child in x.children if isinstance(child, str) or not child.out
-                      or child.tag in ("form", "div", "section") and not child.remarks and holds_article(child, page_chars)]
+                      or child.tag in ("form", "div", "section") and not child.sure and holds_article(child, page_chars)]
         open_ += [child for child in x.children if isinstance(child, Element)]
     return root
 
@@ -133,7 +134,8 @@ def parse(html: str) -> Element:
             if open_[k].tag in WALLS:
                 break
         element = Element(tag, left_out(tag, token[4], open_))
-        element.remarks = element.out and bool(REMARKS & set(re.split(r"[^a-z0-9]+", token[4].lower())))
+        element.sure = element.out and (bool(REMARKS & set(re.split(r"[^a-z0-9]+", token[4].lower())))
+                                        or HIDDEN.search(token[4]) is not None)
         open_[-1].children.append(element)
         if tag not in EMPTY and not token[4].endswith("/"):
             open_.append(element)
