@@ -7,12 +7,12 @@ connector attaches to each schema-change record
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.variant import field
 from tidemark.operators.records import parse_records
-from tidemark.operators.skew import DEFAULT_HOT_ROWS, max_before_in_key
+from tidemark.operators.skew import join_small
 
 _COLUMNS = "array<struct<name:string,typeName:string,position:int>>"
 _TABLE_CHANGES = "array<variant>"
@@ -102,33 +102,77 @@ def schema_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history, skipped
 
 
-def attach_schema_version(changes: DataFrame, history: DataFrame,
-                          hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def _join_versions(changes: DataFrame, versions: DataFrame, value: Column, name: str) -> DataFrame:
+    """Give each change its table's versions as one array ``name`` of (from, to, value), in order.
+
+    Tables have few versions, so the changes are not moved or sorted: the arrays
+    are sent to them, if they are as few as expected.
+    """
+    per_table = versions.groupBy("db", "tbl").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("valid_from").alias("from"), F.col("valid_to").alias("to"), value.alias("value")))).alias(name))
+    return join_small(changes, per_table, ["db", "tbl"], "left")
+
+
+def attach_schema_version(changes: DataFrame, history: DataFrame) -> DataFrame:
     """Tag each change with its table's schema version in force at its position.
 
-    An as-of join written as one ordered scan per table: versions and changes
-    are interleaved by position and each change takes the latest version that
-    started at or before it (tables are split into position ranges when they
-    are large, see ``skew``). Then ``seq < valid_to`` is checked. Adds
-    ``version`` (NULL before the first version or for unknown tables).
+    Adds ``version``: NULL before the first version and for tables without any.
     """
-    marks = history.select("db", "tbl", F.col("valid_from").alias("seq"),
-                           F.struct(F.col("valid_from").alias("from"), F.col("version").alias("version"),
-                                    F.col("valid_to").alias("to")).alias("_ver"),
-                           F.lit(True).alias("_is_mark"))
-    rows = changes.withColumn("_ver", F.lit(None).cast(marks.schema["_ver"].dataType)).withColumn(
-        "_is_mark", F.lit(False))
-    both = rows.unionByName(marks, allowMissingColumns=True)
-    # Order marks before changes at the same position: lower bound is inclusive.
-    both = both.withColumn("_ord", F.col("seq") * 2 + F.when(F.col("_is_mark"), 0).otherwise(1))
-    scanned = max_before_in_key(both, ["db", "tbl"], "_ord", "_ver", "_in_force", hot_rows=hot_rows)
-    v = F.col("_in_force")
-    in_range = v.isNotNull() & (v["to"].isNull() | (F.col("seq") < v["to"]))
-    return (scanned.where(~F.col("_is_mark"))
-            .withColumn("version", F.when(in_range, v["version"]))
-            .drop("_ver", "_is_mark", "_ord", "_in_force"))
-
-
-def image_field_names(image) -> F.Column:
+    joined = _join_versions(changes, history, F.col("version"), "_versions")
+    in_force = F.filter("_versions", lambda v: (v["from"] <= F.col("seq")) & (v["to"].isNull() | (F.col("seq") < v["to"])))
+    return joined.withColumn("version", F.try_element_at(in_force, F.lit(-1))["value"]).drop("_versions")
+
+
+def column_lineage(history: DataFrame) -> DataFrame:
+    """For each version of a table, what the columns of its last version were called then.
+
+    Output: db, tbl, version, valid_from, valid_to, current (names in the last
+    version) and names (the same columns in this version, NULL where there was
+    none). A name that stays is the same column, whatever its type. A column
+    that goes and one that comes in the same version, at the same place in the
+    list and with the same type, are one renamed column.
+    """
+    w = Window.partitionBy("db", "tbl").orderBy("version")
+    # What each column of a version was called in the version before.
+    earlier = F.expr("""map_from_entries(transform(array_distinct(columns.name), name -> struct(name, case
+        when array_contains(before.name, name) then name
+        else try_element_at(filter(transform(columns, (c, i) -> case
+            when c.name = name and get(before, i).type <=> c.type and not array_contains(columns.name, get(before, i).name)
+            then get(before, i).name end), old -> old is not null), 1) end)))""")
+    steps = (history.where("columns is not null").withColumn("before", F.lag("columns").over(w))
+             .withColumn("before", F.coalesce("before", F.slice("columns", 1, 0)))
+             .select("db", "tbl", F.struct("version", "valid_from", "valid_to", earlier.alias("earlier")).alias("step"),
+                     F.col("columns.name").alias("own")))
+    per_table = steps.groupBy("db", "tbl").agg(
+        F.max_by(F.array_distinct("own"), "step.version").alias("current"), F.collect_list("step").alias("steps"))
+    newest_first = "array_sort(steps, (a, b) -> b.version - a.version)"
+    walked = F.expr(f"""aggregate({newest_first}, struct(current as names, cast(array() as
+            array<struct<version: int, valid_from: bigint, valid_to: bigint, names: array<string>>>) as done),
+        (a, s) -> struct(
+            transform(a.names, name -> case when name is not null then try_element_at(s.earlier, name) end) as names,
+            array_append(a.done, struct(s.version, s.valid_from, s.valid_to, a.names as names)) as done),
+        a -> a.done)""")
+    return per_table.select("db", "tbl", "current", F.inline(walked))
+
+
+def under_current_schema(changes: DataFrame, history: DataFrame, image: Column) -> DataFrame:
+    """Read the images of all versions under their table's last one.
+
+    Adds ``row_json``, an object with exactly the columns of the last version:
+    renamed columns are joined up, dropped ones left out and later ones null.
+    Images from before the first version are read under that one. Changes of
+    tables without a version are left out.
+    """
+    joined = _join_versions(changes, column_lineage(history), F.struct("current", "names"), "_versions").where("_versions is not null")
+    begun = F.filter("_versions", lambda v: v["from"] <= F.col("seq"))
+    read = joined.withColumn("_version", F.coalesce(F.try_element_at(begun, F.lit(-1)), F.col("_versions")[0])["value"])
+    fields = F.try_variant_get(image, "$", "map<string,variant>")
+    made = read.select("*", F.inline(F.array(F.struct(fields.alias("_fields")))))
+    values = F.transform("_version.names", lambda name: F.when(name.isNotNull(), F.try_element_at(F.col("_fields"), name)))
+    return (made.withColumn("row_json", F.to_json(F.map_from_arrays("_version.current", values), {"ignoreNullFields": "false"}))
+            .drop("_versions", "_version", "_fields"))
+
+
+def image_field_names(image: Column) -> Column:
     """Sorted field names of an object image (NULL for a missing image)."""
     return F.map_keys(F.try_variant_get(image, "$", "map<string,variant>"))

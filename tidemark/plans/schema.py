@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.variant import field
 from tidemark.operators import schema as S
 from tidemark.operators.images import image_of
+from tidemark.operators.records import changes
 from tidemark.plans.common import all_changes, feed, table_changes
 from tidemark.session import fresh_dir
 
@@ -63,3 +64,9 @@ def versioned_order_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(has_version & F.array_contains("_names", "coupon"), F.col("_coupon")).alias("coupon"),
         F.when(has_version, F.array_sort(F.array_except(fields, "_names"))).alias("unexpected"),
         F.when(has_version, F.array_sort(F.array_except("_names", fields))).alias("missing"))
+
+
+def under_last_version(raw: DataFrame) -> DataFrame:
+    """Row changes of landed records, each image with the columns that its table has now."""
+    rows = changes(raw).where(F.col("op").isin(*ROW_OPS)).select("seq", "db", "tbl", "op", image_of().alias("image"))
+    return S.under_current_schema(rows, S.schema_history(raw)[0], F.col("image")).select("seq", "db", "tbl", "op", "row_json")
