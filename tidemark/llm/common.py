@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import fresh_dir
 
-#: Keys of documents without an id are below this; ids themselves are above.
-LEAST_ID = -(2**62)
 #: Most groups of rows that are sent to every task.
 MOST_SENT = 50_000
 
@@ -78,6 +76,11 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), own)
 
 
+def text_key() -> Column:
+    """A number made from the text; with :func:`document_key` it tells different texts under one id apart."""
+    return F.xxhash64("text")
+
+
 def map_columns(df: DataFrame, start: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
     """Map Arrow batches with a function from column lists to column lists.
 

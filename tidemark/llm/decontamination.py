@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import document_key, map_columns, stage
+from tidemark.llm.common import document_key, map_columns, stage, text_key
 from tidemark.llm.words import WordHashes, mixed, shingles
 
 #: Words of a shingle; windows of fewer words are one shingle.
@@ -78,7 +78,7 @@ def bitmap(keys: DataFrame) -> np.ndarray:
 
 
 def find_passages(docs: DataFrame, known: np.ndarray, sizes: list[int], shortest: int) -> DataFrame:
-    """(doc, doc_id, n_words, passages): stretches of at least ``shortest`` words made of known shingles."""
+    """(doc, text_key, doc_id, n_words, passages): stretches of at least ``shortest`` words made of known shingles."""
     sent = docs.sparkSession.sparkContext.broadcast(known)
 
     def start():
@@ -99,11 +99,11 @@ def find_passages(docs: DataFrame, known: np.ndarray, sizes: list[int], shortest
                 counts.append(len(words))
                 passages.append([b" ".join(words[begin:end]).decode()
                                  for begin, end in stretches if end - begin >= shortest])
-            return {"doc": batch["doc"], "doc_id": batch["doc_id"], "n_words": counts, "passages": passages}
+            return {**batch, "n_words": counts, "passages": passages}
         return compute
 
-    return map_columns(docs.select(document_key().alias("doc"), F.col("doc_id").cast("long"), "text"), start,
-                       "doc long, doc_id long, n_words long, passages array<string>")
+    return map_columns(docs.select(document_key().alias("doc"), text_key().alias("text_key"), F.col("doc_id").cast("long"), "text"),
+                       start, "doc long, text_key long, doc_id long, n_words long, passages array<string>")
 
 
 def passage_shingles(passages: DataFrame, sizes: list[int]) -> DataFrame:
@@ -154,7 +154,7 @@ def match_passages(seen: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """Per document: its key doc, doc_id, n_words, n_hit (words inside a passage of an item) and the items' ids.
+    """Per document: its keys doc and text_key, doc_id, n_words, n_hit (words inside a passage of an item) and the items' ids.
 
     A passage is ``window`` consecutive words of an item, or a whole item that
     has fewer. Items without words match nothing; ids that repeat count once,
@@ -173,7 +173,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> D
     hits = (passages.join(matches, "passage").groupBy("row")
             .agg(F.sum("n_hit").alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
     return read.join(hits, "row", "left").select(
-        "doc", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        "doc", "text_key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<bigint>")).alias("items"))
 
 
@@ -183,7 +183,8 @@ def is_contaminated(least_percent: int = 5):
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """The documents that are not contaminated, with all their columns; rows that repeat an id go together."""
-    found = find_contamination(docs, items, window).where(is_contaminated()).select("doc").distinct()
-    return (docs.select(document_key().alias("doc"), F.struct("*").alias("record"))
-            .join(found, "doc", "left_anti").select("record.*"))
+    """The documents that are not contaminated, with all their columns; different texts under one id are judged apart."""
+    keys = ["doc", "text_key"]
+    found = find_contamination(docs, items, window).where(is_contaminated()).select(*keys).distinct()
+    return (docs.select(document_key().alias("doc"), text_key().alias("text_key"), F.struct("*").alias("record"))
+            .join(found, keys, "left_anti").select("record.*"))

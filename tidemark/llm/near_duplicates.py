@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import LEAST_ID, document_key, map_columns, stage
+from tidemark.llm.common import document_key, map_columns, stage, text_key
 from tidemark.llm.components import components
 from tidemark.llm.words import WordHashes, lower_words, mixed, shingles
 
@@ -101,7 +101,11 @@ def may_be_similar(similarity: float) -> Column:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc, doc_id, n_shingles, set_key, bands, sketch) for every row."""
+    """(doc, own, text_key, doc_id, n_shingles, set_key, bands, sketch) for every row.
+
+    ``doc`` is a number of the row, to be kept by writing the result; ``own``
+    and ``text_key`` find the row's text again.
+    """
 
     def start():
         cache = WordHashes()
@@ -115,15 +119,21 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 out["set_key"].append(None if samples is None else blake2b(members.tobytes(), digest_size=16).digest())
                 out["bands"].append(None if samples is None else band_keys(samples))
                 out["sketch"].append(None if samples is None else odd_sketch(members))
-            return {"doc": batch["doc"], "doc_id": batch["doc_id"], **out}
+            return {**batch, **out}
         return compute
 
-    return map_columns(docs.select(document_key().alias("doc"), F.col("doc_id").cast("long"), "text"), start,
-                       "doc long, doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>")
+    return map_columns(docs.select(*_identity(), F.col("doc_id").cast("long"), "text"), start,
+                       "own long, text_key long, doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+                       ).withColumn("doc", F.monotonically_increasing_id())
+
+
+def _identity() -> list[Column]:
+    return [document_key().alias("own"), text_key().alias("text_key")]
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Add to pairs (a, b) the similarity of their full shingle sets, and whether it links them."""
+    texts = docs.select(*_identity(), "text")
 
     def start():
         cache, last = WordHashes(), [None, None]
@@ -145,7 +155,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
         return compute
 
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")), end)
+        placed = pairs.join(firsts.select(F.col("doc").alias(end), "own", "text_key"), end)
+        pairs = placed.join(texts.withColumnRenamed("text", f"text_{end}"), ["own", "text_key"]).drop("own", "text_key")
     return map_columns(pairs.select("a", "b", "text_a", "text_b"), start,
                        "a long, b long, likeness double, linked boolean")
 
@@ -204,45 +215,48 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> D
     """Group the documents that are linked by a shingle similarity of at least ``percent``.
 
     Returns doc_id, n_shingles, component_id (the smallest id that can be
-    reached over links) and kept (whether the document is that one) for every
+    reached over links) and kept (whether the document has that id) for every
     row. A text with fewer than ``size`` words is one shingle; documents without
-    words are linked with nothing. Rows that repeat an id are one document if
-    their texts are equal; a missing id ranks below all others and stays null.
+    words are linked with nothing. Different texts under one id are compared
+    like others. Documents without an id are kept only if no document of their
+    group has one, and then one of them; the group's id is null.
     """
     return _grouped(docs, percent, size).select(
-        "doc_id", "n_shingles", F.when(F.col("component") >= LEAST_ID, F.col("component")).alias("component_id"),
-        (F.col("component") == F.col("doc")).alias("kept"))
+        "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.col("least.doc_id"), F.col("doc") == F.col("least.doc")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Rows that repeat an id are one document; documents without words stay.
+    Rows that repeat both id and text are one document; documents without words stay.
     """
-    kept = _grouped(docs, percent, size).where("component = doc").select("doc")
-    return (docs.select(document_key().alias("doc"), F.struct("*").alias("record"))
-            .join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select("record.*"))
+    keys = ["own", "text_key"]
+    kept = _grouped(docs, percent, size).where("least.doc = doc").select(*keys)
+    return (docs.select(*_identity(), F.struct("*").alias("record"))
+            .join(kept, keys, "left_semi").dropDuplicates(keys).select("record.*"))
 
 
 def _grouped(docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """(doc, doc_id, n_shingles, component) for every row."""
+    """Every row of the signatures with ``least``, the row (no_id, doc_id, doc) that comes first in its group."""
     read = stage(signatures(docs, size), "signatures")
-    classes = stage(read.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first")), "classes")
-    firsts = read.join(classes.select("set_key", F.col("first").alias("doc")), ["set_key", "doc"], "left_semi")
-    sketches = firsts.select("doc", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["doc"])
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc")
+    classes = stage(read.where("n_shingles > 0").groupBy("set_key").agg(F.min(place).alias("least")), "classes")
+    firsts = read.join(classes.select("set_key", F.col("least.doc").alias("doc")), ["set_key", "doc"], "left_semi")
+    sketches = firsts.select("doc", F.col("n_shingles").alias("n"), "sketch")
     banded = firsts.select("doc", F.explode("bands").alias("band"))
     shared = stage(banded.join(banded.groupBy("band").agg(F.count("*").alias("n_band")).where("n_band > 1"), "band"),
                    "shared-bands")
-    texts = docs.select(document_key().alias("doc"), "text")
 
     pairs = stage(_ends(centre_pairs(shared), sketches).where(may_be_similar(percent / 100)).select("a", "b"), "centre-pairs")
-    compared = stage(confirm(pairs, texts, size, percent), "compared")
+    compared = stage(confirm(pairs, firsts, docs, size, percent), "compared")
     further = stage(open_pairs(shared, compared, sketches, percent / 100).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     links = compared.where("linked").select("a", "b")
     if further.head(1):
-        links = links.union(confirm(further, texts, size, percent).where("linked").select("a", "b"))
-    labels = components(links)
-    grouped = (classes.join(labels.withColumnRenamed("doc", "first"), "first", "left")
-               .select("set_key", F.coalesce("component", "first").alias("component")))
-    return read.join(grouped, "set_key", "left").select(
-        "doc", "doc_id", "n_shingles", F.coalesce("component", "doc").alias("component"))
+        links = links.union(confirm(further, firsts, docs, size, percent).where("linked").select("a", "b"))
+    numbered = classes.withColumn("doc", F.col("least.doc"))
+    labelled = numbered.join(components(links), "doc")
+    leaders = labelled.groupBy("component").agg(F.min("least").alias("leader"))
+    grouped = (numbered.join(labelled.join(leaders, "component").select("doc", "leader"), "doc", "left")
+               .select("set_key", F.coalesce("leader", "least").alias("least")))
+    return read.join(grouped, "set_key", "left").withColumn("least", F.coalesce("least", place))
