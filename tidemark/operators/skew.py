@@ -101,3 +101,21 @@ def max_before_in_key(df: DataFrame, keys: list[str], order: str, value: str, ou
     joined = join_small(scanned, carry, keys + ["_range"], "left")
     best = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out, best).drop("_local", "_carry", "_range", "_lo", "_width")
+
+
+def sum_upto_in_key(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same key up to and including this one.
+
+    ``order`` must be a non-null integer column, unique within a key.
+    """
+    tagged = _with_ranges(df, keys, order, hot_rows)
+    if tagged is None:
+        return df.withColumn(out, F.sum(value).over(Window.partitionBy(*keys).orderBy(order)))
+    scanned = tagged.withColumn("_local", F.sum(value).over(Window.partitionBy(*keys, "_range").orderBy(order)))
+    sums = tagged.where(F.col("_width").isNotNull()).groupBy(*keys, "_range").agg(F.sum(value).alias("_rsum"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*keys, "_range", F.sum("_rsum").over(earlier).alias("_carry"))
+    joined = join_small(scanned, carry, keys + ["_range"], "left")
+    return (joined.withColumn(out, F.col("_local") + F.coalesce("_carry", F.lit(0)))
+            .drop("_local", "_carry", "_range", "_lo", "_width"))
