@@ -7,8 +7,10 @@ its characters and tags that are links. The element whose children have the
 largest sum of densities holds the longest part of the article. The article is
 all of the outermost ``article`` or ``main`` around it, however short its other
 parts are, and on the way from there up to the body also neighbours that are at
-least as dense as the thinnest element of that way. A page without these two
-elements is kept whole, but for lists of links beside that way.
+least as dense as the thinnest element of that way. On a page without these two
+elements, the part around its only ``h1`` takes their place, so that density decides
+on columns beside it; lists of links beside the way are left out there. Without such
+a heading the page is kept whole, but for these lists.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<svg\b[^>]*/>
     |<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
+    |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>
     |<[!?/][^>]*>""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
 
@@ -127,7 +129,7 @@ def parse(html: str) -> Element:
                 del open_[at:]
             continue
         ended = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
-        for k in range(len(open_) - 1, 0, -1):
+        for k in range(len(open_) - 1, 0, -1) if ended else ():
             if open_[k].tag in ended:
                 del open_[k:]
                 break
@@ -183,10 +185,17 @@ def article(root: Element) -> list[Element | str]:
         way.append(parents[way[-1]])
     threshold = min(x.density for x in way)
     around = max((k for k, x in enumerate(way) if x.tag in ("article", "main")), default=None)
+    titled = len(way) if around is None else 0  # how far up everything but lists of links is kept
+    titles = [x for x in parents if x.tag == "h1" and x.chars]
+    if around is None and len(titles) == 1:
+        above, levels = titles[0], {x: level for level, x in enumerate(way)}
+        while above not in levels:
+            above = parents[above]
+        titled = levels[above]
     parts: list[Element | str] = [way[around or 0]]
-    for inner, outer in zip(way[around or 0:], way[(around or 0) + 1:]):
+    for level, (inner, outer) in enumerate(zip(way[around or 0:], way[(around or 0) + 1:]), 1):
         at = next(k for k, child in enumerate(outer.children) if child is inner)
-        kept = [child if isinstance(child, str) or child.density >= threshold or around is None and not only_links(child)
+        kept = [child if isinstance(child, str) or child.density >= threshold or level <= titled and not only_links(child)
                 else None for child in outer.children]
         parts = [*kept[:at], *parts, *kept[at + 1:]]
     return [part for part in parts if part is not None]
