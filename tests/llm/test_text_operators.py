@@ -115,6 +115,15 @@ def test_benchmark_passages_are_found(spark):
     assert sorted(r["doc_id"] for r in without_contaminated(docs, items).collect()) == [2, 2, 3, 4]
 
 
+def test_long_benchmark_passages_are_found(spark):
+    # Made up for the test: one word over and over, so that the whole document is one passage.
+    word, n = "ha" * 60, 5_000
+    items = spark.createDataFrame([(1, " ".join([word] * 15)), (2, "x " * 14)], "item_id long, text string")
+    docs = table(spark, [(1, " ".join([word] * n), "a"), (2, " ".join([word] * 12), "a"), (3, f"x {word} " * 20 + "x " * 13, "a")])
+    got = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in find_contamination(docs, items).collect())
+    assert got == [(1, n, n, [1]), (2, 12, 0, []), (3, 53, 13, [2])]
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"word{i}" for i in range(60))
     docs = table(spark, [(1, clean, "a"), (2, "a b c " * 40, "a"), (3, None, "a"), (4, clean.upper(), "a"),

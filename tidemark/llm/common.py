@@ -15,6 +15,8 @@ from tidemark.session import fresh_dir
 
 #: Most groups of rows that are sent to every task.
 MOST_SENT = 50_000
+#: Rows of about so many bytes are mapped at once; a column of results must stay below 2 GB.
+BYTES_AT_ONCE = 32 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,15 +87,18 @@ def map_columns(df: DataFrame, start: Callable[[], Callable[[dict], dict]], sche
     """Map Arrow batches with a function from column lists to column lists.
 
     ``start`` runs once in each task and returns that function, so a task can
-    keep state such as a word cache. Columns may change their length.
+    keep state such as a word cache. Columns may change their length. Batches of
+    long texts are mapped a few rows at a time.
     """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         compute = start()
         for batch in batches:
-            columns = compute(batch.to_pydict())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+            step = max(1, batch.num_rows * BYTES_AT_ONCE // max(1, batch.nbytes))
+            for begin in range(0, batch.num_rows, step):
+                columns = compute(batch.slice(begin, step).to_pydict())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[field.name], field.type) for field in fields], schema=fields)
 
     return df.mapInArrow(run, schema)

@@ -107,25 +107,27 @@ def find_passages(docs: DataFrame, known: np.ndarray, sizes: list[int], shortest
 
 
 def passage_shingles(passages: DataFrame, sizes: list[int]) -> DataFrame:
-    """(passage, n, place, key): every shingle of the given sizes with its place."""
+    """(passage_id, n, place, key): every shingle of the given sizes with its place.
+
+    Rows name the passage by its number: a text repeated for each of its words
+    would grow with the square of its length.
+    """
 
     def start():
         cache = WordHashes()
 
         def compute(batch):
-            out = {"passage": [], "n": [], "place": [], "key": []}
-            for passage, n in zip(batch["passage"], batch["n"]):
-                hashes = cache.of(passage.encode().split(b" "))
-                for size in sizes:
-                    keys = _keys(hashes, size).tolist()
-                    out["passage"] += [passage] * len(keys)
-                    out["n"] += [n] * len(keys)
-                    out["place"] += range(len(keys))
-                    out["key"] += keys
-            return out
+            found = [(number, n, _keys(hashes, size))
+                     for number, passage, n in zip(batch["passage_id"], batch["passage"], batch["n"])
+                     for hashes in [cache.of(passage.encode().split(b" "))] for size in sizes]
+            counts = np.array([len(keys) for _, _, keys in found], np.int64)
+            return {"passage_id": np.repeat(np.array([number for number, _, _ in found], np.int64), counts),
+                    "n": np.repeat(np.array([n for _, n, _ in found], np.int64), counts),
+                    "place": np.concatenate([np.empty(0, np.int32), *[np.arange(count, dtype=np.int32) for count in counts]]),
+                    "key": np.concatenate([np.empty(0, np.int64), *[keys for _, _, keys in found]])}
         return compute
 
-    return map_columns(passages, start, "passage string, n long, place int, key long")
+    return map_columns(passages, start, "passage_id long, n long, place int, key long")
 
 
 def rarest_shingles(windows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -138,19 +140,38 @@ def rarest_shingles(windows: DataFrame, seen: DataFrame) -> DataFrame:
             .where("absent = 0").select("words", "length", "items", "rarest.offset", "rarest.key"))
 
 
-def match_passages(seen: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """(passage, n_hit, items): words inside an occurrence of a window, and the items it is from."""
+def match_passages(passages: DataFrame, seen: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(passage, n_hit, items): words inside an occurrence of a window, and the items it is from.
+
+    The places where windows may begin are gathered first, so each passage is
+    read and split into words once.
+    """
     begin = F.col("place") - F.col("offset")
-    words = F.split("passage", " ")
-    fits = (begin >= 0) & (begin + F.col("length") <= F.size(words))
-    found = (seen.join(prefixes, "key").where(fits)
-             .where(F.array_join(F.slice(words, begin + 1, F.col("length")), " ") == F.col("words"))
-             .groupBy("passage").agg(F.array_sort(F.collect_set(F.struct(
-                 begin.alias("begin"), (begin + F.col("length")).alias("end")))).alias("spans"),
-                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
-    covered = F.expr("""aggregate(spans, named_struct('n', 0L, 'upto', 0L), (a, s) -> named_struct(
-        'n', a.n + greatest(0L, s.end - greatest(a.upto, s.begin)), 'upto', greatest(a.upto, s.end)), a -> a.n)""")
-    return found.select("passage", covered.alias("n_hit"), "items")
+    places = (seen.join(prefixes, "key").where(begin >= 0).groupBy("passage_id", "words", "length", "items")
+              .agg(F.collect_set(begin).alias("begins"))
+              .groupBy("passage_id").agg(F.collect_list(F.struct("words", "length", "items", "begins")).alias("windows")))
+
+    def start():
+        def compute(batch):
+            out = {"passage": [], "n_hit": [], "items": []}
+            for passage, windows in zip(batch["passage"], batch["windows"]):
+                words, items = passage.split(" "), set()
+                edges = np.zeros(len(words) + 1, np.int64)
+                for window in windows:
+                    looked_for, length = window["words"].split(" "), window["length"]
+                    begins = np.array([b for b in window["begins"] if words[b:b + length] == looked_for], np.int64)
+                    np.add.at(edges, begins, 1)
+                    np.add.at(edges, begins + length, -1)
+                    items.update(window["items"] if len(begins) else [])
+                n_hit = int(np.count_nonzero(np.cumsum(edges)))
+                if n_hit:
+                    for name, value in zip(out, (passage, n_hit, sorted(items))):
+                        out[name].append(value)
+            return out
+        return compute
+
+    return map_columns(passages.join(places, "passage_id").select("passage", "windows"), start,
+                       "passage string, n_hit long, items array<long>")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
@@ -168,8 +189,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13) -> D
     read = stage(find_passages(docs, bitmap(windows), sizes, shortest)
                  .withColumn("row", F.monotonically_increasing_id()), "passages")
     passages = read.select("row", F.explode("passages").alias("passage"))
-    seen = stage(passage_shingles(passages.groupBy("passage").agg(F.count("*").alias("n")), sizes), "passage-shingles")
-    matches = match_passages(seen, rarest_shingles(windows, seen))
+    distinct = stage(passages.groupBy("passage").agg(F.count("*").alias("n"))
+                     .withColumn("passage_id", F.monotonically_increasing_id()), "distinct-passages")
+    seen = stage(passage_shingles(distinct, sizes), "passage-shingles")
+    matches = match_passages(distinct, seen, rarest_shingles(windows, seen))
     hits = (passages.join(matches, "passage").groupBy("row")
             .agg(F.sum("n_hit").alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")))
     return read.join(hits, "row", "left").select(
