@@ -236,13 +236,23 @@ def test_every_speaker_gets_a_view(spark):
         (1, 0, "system", "Be kind", "x"), (1, 1, "ana", "Hi <|end|>", "x"), (1, 2, "bo", None, "x"), (1, 1, "ana", "Hi <|end|>", "x"),
         (2, None, None, "?", "x"), (1, 70, "ana", "Bye", "x")], "conv_id long, turn long, role string, text string, part string")
     got = {(r["conv_id"], r["part"], r["speaker"]): r for r in rotate_perspectives(turns).collect()}
-    assert set(got) == {(1, 0, "ana"), (1, 0, "bo"), (1, 1, "ana")}
+    assert set(got) == {(1, 0, "ana"), (1, 0, "bo")}
     view = got[1, 0, "ana"]
-    assert [view["text"][m["begin"]:m["end"]] for m in view["mask"]] == ["Hi <||end|><|end|>"]
-    assert "user name=bo" in view["text"] and view["n_turns"] == 3
+    assert [view["text"][m["begin"]:m["end"]] for m in view["mask"]] == ["Hi <||end|><|end|>", "Bye<|end|>"]
+    assert "user name=bo" in view["text"] and view["n_turns"] == 4
     assert render([], "ana") == ("", [])
 
 
+def test_long_dialogues_stay_whole(spark):
+    # A dialogue made up for the test.
+    said = [(1, i, "ana" if i % 2 else "bo", f"line {i}.") for i in range(300)]
+    got = rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["speaker"] for r in got) == ["ana", "bo"]
+    for r in got:
+        assert re.findall(r"line (\d+)", r["text"]) == [str(i) for i in range(300)] and r["n_turns"] == 300
+        assert [r["text"][m["begin"]:m["end"]] for m in r["mask"]] == [f"{t}<|end|>" for _, _, role, t in said if role == r["speaker"]]
+
+
 def test_later_parts_of_a_dialogue_have_context(spark):
     # A dialogue made up for the test: 20 turns in fours, then two far apart.
     said = [(i, "ana" if i % 2 else "bo", f"line {i}.") for i in range(1, 21)] + [(90, "bo", "line 90."), (95, "ana", "line 95.")]

@@ -2,7 +2,8 @@
 
 For every participant the dialogue is rendered with that speaker as the
 assistant and the others as named users. The mask says which characters the
-assistant wrote; only those are to be learned. Long dialogues make several
+assistant wrote; only those are to be learned. A sample is the whole dialogue,
+however long, unless a number of turns is given. Then long dialogues make several
 samples, each of which begins with earlier turns that are shown but not learned.
 """
 
@@ -15,8 +16,6 @@ from tidemark.llm.common import map_columns
 
 #: Marks the start and the end of a message. Where a text has the first two characters, a bar is added.
 START, END = "<|start|>", "<|end|>"
-#: Longer dialogues are cut into samples of so many turns, after at least as many earlier ones.
-SAMPLE_TURNS = 64
 
 
 def escaped(text: str) -> str:
@@ -66,26 +65,32 @@ def earlier_turns(samples: DataFrame, sample_turns: int) -> DataFrame:
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("turns")))).alias("earlier"))
 
 
-def rotate_perspectives(turns: DataFrame, sample_turns: int = SAMPLE_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, sample_turns: int | None = None) -> DataFrame:
     """conv_id, part, speaker, n_turns, text and mask for each participant of each dialogue.
 
     ``turns`` has conv_id, turn, role and text. Messages of the role ``system``
     are shown to everyone and are nobody's point of view; a message without a
     role is by an unknown user. Exactly repeated rows count once, ties in
-    ``turn`` are ordered by role and text, and a missing turn comes first. Parts
-    are ranges of turn numbers, so no task holds more than a part of a long
-    dialogue and what is shown before it: the system messages so far and at
-    least ``sample_turns`` turns, if there are so many. These count in
-    ``n_turns`` but are not in the mask, so every turn is learned once. A speaker
-    has a sample in each part with a message of theirs. A null text is an empty
-    message.
+    ``turn`` are ordered by role and text, and a missing turn comes first. A null
+    text is an empty message.
+
+    Each sample has all turns of its dialogue, and ``part`` is 0. For models that
+    cannot read so much, ``sample_turns`` cuts dialogues into parts, which are
+    ranges of so many turn numbers. Before its own turns a part then shows the
+    system messages so far and at least ``sample_turns`` earlier turns, if there
+    are so many. These count in ``n_turns`` but are not in the mask, so every turn
+    is learned once. A speaker has a sample in each part with a message of theirs.
     """
-    part = F.floor(F.coalesce(F.col("turn").cast("long"), F.lit(0)) / sample_turns).alias("part")
-    samples = (turns.select(F.col("conv_id").cast("long"), part, F.struct(F.col("turn").cast("long"), "role", "text").alias("said"))
+    part = F.floor(F.coalesce(F.col("turn").cast("long"), F.lit(0)) / sample_turns) if sample_turns else F.lit(0).cast("long")
+    samples = (turns.select(F.col("conv_id").cast("long"), part.alias("part"),
+                            F.struct(F.col("turn").cast("long"), "role", "text").alias("said"))
                .groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("turns")))
     speakers = F.array_distinct(F.filter("turns.role", lambda role: role.isNotNull() & (role != "system")))
-    before = earlier_turns(samples, sample_turns)
-    whole = samples.join(before, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("later")), "left")
+    if sample_turns:
+        before = earlier_turns(samples, sample_turns)
+        whole = samples.join(before, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("later")), "left")
+    else:
+        whole = samples.withColumn("earlier", F.slice("turns", 1, 0))
 
     def start():
         def compute(batch):
