@@ -68,12 +68,12 @@ def saved_position_per_table(positions: DataFrame) -> DataFrame:
 def changes_since(changes: DataFrame, positions: DataFrame) -> DataFrame:
     """Changes past their table's saved position, and all changes of tables with none.
 
-    Adds ``saved_seq``. The position table has one row per table, so it is small.
+    Adds ``saved_seq``. The position table has one row per table, so it is small and sent to every task.
     """
     saved = (saved_position_per_table(positions)
              .withColumnRenamed("db", "_sdb").withColumnRenamed("tbl", "_stbl"))
     on = F.col("db").eqNullSafe(F.col("_sdb")) & F.col("tbl").eqNullSafe(F.col("_stbl"))
-    joined = changes.join(saved, on, "left").drop("_sdb", "_stbl")
+    joined = changes.join(F.broadcast(saved), on, "left").drop("_sdb", "_stbl")
     return joined.where(F.col("saved_seq").isNull() | (F.col("seq") > F.col("saved_seq")))
 
 

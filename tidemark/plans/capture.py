@@ -43,13 +43,17 @@ def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_run(changes: DataFrame, saved_positions: DataFrame) -> DataFrame:
-    """Changes past each table's saved position, with the table's advanced position ``new_seq``."""
+    """Changes past each table's saved position, with the table's advanced position ``new_seq``.
+
+    Positions have one row for each table and are sent to every task, since a
+    shuffle by table would leave each table's changes to one task.
+    """
     todo = R.changes_since(changes, saved_positions)
     per_table = (todo.groupBy("db", "tbl").agg(F.max("seq").alias("_hi"), F.max("saved_seq").alias("_saved"))
                  .select(F.col("db").alias("_db"), F.col("tbl").alias("_tbl"),
                          F.greatest("_hi", "_saved").alias("new_seq")))
     on = F.col("db").eqNullSafe(F.col("_db")) & F.col("tbl").eqNullSafe(F.col("_tbl"))
-    return todo.join(per_table, on, "left").drop("_db", "_tbl")
+    return todo.join(F.broadcast(per_table), on, "left").drop("_db", "_tbl")
 
 
 def incremental_capture_run(spark: SparkSession, tables_dir: str) -> DataFrame:
