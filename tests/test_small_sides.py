@@ -3,6 +3,9 @@
 import pytest
 
 from tidemark.plans.capture import incremental_run
+from tidemark.streaming.replicate import merge_entries
+
+ENTRIES = "db string, tbl string, row_key string, seq long, op string, row_json string, bucket int"
 
 
 @pytest.fixture
@@ -27,3 +30,11 @@ def test_saved_positions_are_sent_to_the_changes(spark, joins):
     found, shuffled = joins(run)
     assert found >= 2 and shuffled == 0
     assert {(r["seq"], r["new_seq"]) for r in run.collect()} == {(5, 5), (3, 3)}
+
+
+def test_truncates_are_sent_to_the_entries(spark, joins):
+    entries = spark.createDataFrame([("a", "t", "k", 1, "c", "{}", 0), ("a", "t", None, 2, "t", None, 0), ("a", "t", "l", 3, "c", "{}", 0)],
+                                    ENTRIES)
+    merged = merge_entries(entries)
+    assert joins(merged) == (1, 0)
+    assert {(r["row_key"], r["seq"]) for r in merged.collect()} == {(None, 2), ("l", 3)}

@@ -87,12 +87,15 @@ def batch_entries(batch: DataFrame, table_specs, buckets: int) -> DataFrame:
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
-    """Highest position per row key; rows below their table's last truncate are dropped."""
+    """Highest position per row key; rows below their table's last truncate are dropped.
+
+    Truncates, at most one row for each bucket of a table, are sent to every task, so rows are shuffled by key only.
+    """
     table = ["bucket", "db", "tbl"]
     truncates = entries.where(F.col("row_key").isNull()).groupBy(*table).agg(F.max("seq").alias("truncated"))
     stays = F.col("row_key").isNull() | F.col("truncated").isNull() | (F.col("seq") > F.col("truncated"))
     top = latest_per_key(entries, [*table, "row_key"])
-    return top.join(truncates, table, "left").where(stays).select(*ENTRY_COLUMNS)
+    return top.join(F.broadcast(truncates), table, "left").where(stays).select(*ENTRY_COLUMNS)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_specs, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
