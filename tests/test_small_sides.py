@@ -4,6 +4,7 @@ import pytest
 
 from tidemark.plans.capture import incremental_run
 from tidemark.streaming.replicate import merge_entries
+from tidemark.streaming.row_versions import with_ends
 
 ENTRIES = "db string, tbl string, row_key string, seq long, op string, row_json string, bucket int"
 
@@ -38,3 +39,12 @@ def test_truncates_are_sent_to_the_entries(spark, joins):
     merged = merge_entries(entries)
     assert joins(merged) == (1, 0)
     assert {(r["row_key"], r["seq"]) for r in merged.collect()} == {(None, 2), ("l", 3)}
+
+
+def test_truncates_are_sent_to_the_events(spark, joins):
+    rows = [("a", "t", "k", 1, "c", "{}", 0), ("a", "t", None, 2, "t", None, 0), ("a", "t", "k", 3, "u", "{}", 0)]
+    events = spark.createDataFrame(rows, ENTRIES).selectExpr(
+        "*", "date'2024-01-01' landed", "cast(null as long) valid_to", "cast(null as date) ended")
+    ended = with_ends(events.where("row_key is not null"), events.where("row_key is null"), 100)
+    assert joins(ended) == (1, 0)
+    assert {(r["seq"], r["valid_to"]) for r in ended.collect()} == {(1, 2), (3, None)}

@@ -28,11 +28,14 @@ TABLE = ["bucket", "db", "tbl"]
 
 
 def with_ends(events: DataFrame, truncates: DataFrame, hot_rows: int) -> DataFrame:
-    """Set valid_to and ended: the next event of the key, or an earlier truncate of its table."""
+    """Set valid_to and ended: the next event of the key, or an earlier truncate of its table.
+
+    Truncates, one row for each bucket of a table, are sent to every task, so events are shuffled by key only.
+    """
     nexted = next_in_key(events.drop("valid_to", "ended"), KEY, "seq", "next", hot_rows, also="landed")
     cuts = truncates.groupBy(*TABLE).agg(F.collect_set(F.struct("seq", "landed")).alias("cuts"))
     cut = F.array_min(F.filter("cuts", lambda c: c["seq"] > F.col("seq")))
-    return (nexted.join(cuts, TABLE, "left").withColumn("end", F.least("next", cut))
+    return (nexted.join(F.broadcast(cuts), TABLE, "left").withColumn("end", F.least("next", cut))
             .select(*ENTRY_COLUMNS, "landed", F.col("end.seq").alias("valid_to"), F.col("end.landed").alias("ended")))
 
 
@@ -61,7 +64,7 @@ def merge_day(records: DataFrame, number: int, day: dt.date, table_specs, root:
         truncates = stored.where("row_key is null").unionByName(new.where("row_key is null"))
         keys = new.where("row_key is not null").select(*KEY).distinct().withColumn("has_new", F.lit(True))
         emptied = new.where("row_key is null").select(*TABLE).distinct().withColumn("was_emptied", F.lit(True))
-        marked = stored.where("row_key is not null").join(keys, KEY, "left").join(emptied, TABLE, "left")
+        marked = stored.where("row_key is not null").join(keys, KEY, "left").join(F.broadcast(emptied), TABLE, "left")
         again = F.coalesce("has_new", "was_emptied", F.lit(False))
         changed = marked.where(again).select(*stored.columns).unionByName(new.where("row_key is not null"))
         write_buckets(marked.where(~again).select(*stored.columns).unionByName(truncates)
