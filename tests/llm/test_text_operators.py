@@ -11,10 +11,11 @@ from collections import Counter
 from textwrap import wrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm.chat import render, rotate_perspectives
 from tidemark.llm.decontamination import find_contamination, without_contaminated
-from tidemark.llm.language_model import score_texts
+from tidemark.llm.language_model import Vocabulary, count_words, score_texts, train
 from tidemark.llm.licences import TEMPLATES, scan_licences
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.main_text import main_text
@@ -162,6 +163,21 @@ def test_model_learns_words_beyond_the_most_frequent(spark):
     assert gain > 0.3, gain
 
 
+def test_training_makes_one_copy_of_the_model_for_each_core(spark):
+    context = spark.sparkContext
+    docs = spark.range(400).repartition(5 * context.defaultParallelism).select(
+        F.col("id").alias("doc_id"), F.lit("some words to learn from").alias("text")).localCheckpoint()
+    vocabulary = Vocabulary.of(count_words(docs))
+    context.setJobGroup("train", "training")
+    try:
+        train(docs, vocabulary)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first = {min(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("train")}
+    assert {tracker.getStageInfo(stage).numTasks for stage in first} == {context.defaultParallelism}
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header>
       <div id="cookie-notice">We use cookies</div><nav><a href=/>Home</a></nav>

@@ -9,7 +9,7 @@ query is multiplied with the output vectors of all classes, and then with those
 of the units in the class. The most frequent words are classes of their own, the
 others share one with words of like endings.
 
-Training uses noise-contrastive estimation in numpy. Every task trains a copy
+Training uses noise-contrastive estimation in numpy. Every core trains a copy
 on its own documents and the copies are averaged, weighted by words; each
 training document is used once. Scores are normalised over all units.
 """
@@ -301,7 +301,10 @@ def changed_rows(model: Model, given: Model, seen: int) -> Iterator[pa.RecordBat
 
 
 def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Average each embedding over the copies that changed it, one by each task; each round goes over another part of the documents."""
+    """Average each embedding over the copies that changed it; each round goes over another part of the documents.
+
+    There is one copy for each core, however many splits the documents have, so what is averaged does not grow with them.
+    """
     context, layout = training.sparkSession.sparkContext, vocabulary.layout
     # Pickled with its class: plain broadcasts name the class, which executors may not have installed.
     shared, flat = context.broadcast(cloudpickle.dumps(vocabulary)), Model.initial(layout).flat
@@ -331,7 +334,7 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             yield from changed_rows(trainer.model, Model(vocabulary.layout, given.value), seen)
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
-        means = (part.mapInArrow(run, "part int, row int, seen double, " + ", ".join(f"{v} float" for v in VALUES))
+        means = (part.coalesce(context.defaultParallelism).mapInArrow(run, "part int, row int, seen double, " + ", ".join(f"{v} float" for v in VALUES))
                  .groupBy("part", "row").agg(*[(F.sum(F.col(v) * F.col("seen")) / F.sum("seen")).cast("float").alias(v) for v in VALUES])
                  .toArrow())
         model = Model(layout, flat.copy())
