@@ -12,6 +12,7 @@ plain Spark expressions.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,33 +81,32 @@ def image_of(op: Column | None = None) -> Column:
     return F.when(op == "d", F.col("before")).otherwise(F.col("after"))
 
 
-def _decode_stages(df: DataFrame, plan: list[tuple[str, ColumnSpec, Column | None]],
-                   with_errors: bool, errors_col: str) -> DataFrame:
-    """Run staged decoders for (output name, column spec, guard) triples over column ``_img``."""
-    given = [F.col(f"`{name}`") for name in df.columns if name != "_img"]
-    raws = {}
-    for i, (_, c, guard) in enumerate(plan):
-        raw = field(F.col("_img"), c.name)
-        raws[f"_r{i}"] = raw if guard is None else F.when(guard, raw)
-    df = df.select("*", *[e.alias(n) for n, e in raws.items()])
+def _decode_stages(df: DataFrame, plan: list[tuple[ColumnSpec, Column]]) -> tuple[DataFrame, list[Column], list[Column]]:
+    """Run staged decoders for (column spec, field of an image) pairs; the typed values, and whether each present one failed."""
+    df = df.select("*", *[raw.alias(f"_r{i}") for i, (_, raw) in enumerate(plan)])
     df = df.select("*", *[F.schema_of_variant(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(len(plan))],
                    *[present(F.col(f"_r{i}")).alias(f"_p{i}") for i in range(len(plan))])
     decs = [decoder(f"_r{i}", f"_t{i}", f"_x{i}", c.spark_type, c.wire_encoding, c.decimal_scale)
-            for i, (_, c, _) in enumerate(plan)]
+            for i, (c, _) in enumerate(plan)]
     depth = max((len(d.steps) for d in decs), default=0)
     for k in range(depth):
         stage = {n: e for d in decs if k < len(d.steps) for n, e in d.steps[k].items()}
         df = df.select("*", *[e.alias(n) for n, e in stage.items()])
     typed = [F.when(F.col(f"_p{i}") & d.ok, d.value).cast(spark_type_ddl(c.spark_type)).alias(f"_v{i}_typed")
-             for i, ((_, c, _), d) in enumerate(zip(plan, decs))]
-    df = df.select("*", *typed)
+             for i, ((c, _), d) in enumerate(zip(plan, decs))]
     # A present value without a typed one has failed, at whatever step.
-    made = [F.col(f"_v{i}_typed").alias(name) for i, (name, _, _) in enumerate(plan)]
-    if with_errors:
-        failed = [F.when(F.col(f"_p{i}") & F.col(f"_v{i}_typed").isNull(), F.lit(c.name)) for i, (_, c, _) in enumerate(plan)]
-        made.append(F.array_compact(F.array(*failed)).cast("array<string>").alias(errors_col))
-    # A generator of one row: no filter on what is made moves below it and repeats the decoding.
-    return df.select(*given, F.inline(F.array(F.struct(*made)))) if made else df.select(*given)
+    return (df.select("*", *typed), [F.col(f"_v{i}_typed") for i in range(len(plan))],
+            [F.col(f"_p{i}") & F.col(f"_v{i}_typed").isNull() for i in range(len(plan))])
+
+
+def _failed_names(failed: list[tuple[str, Column]]) -> Column:
+    return F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in failed])).cast("array<string>")
+
+
+def _made_once(df: DataFrame, given: list[str], made: list[Column]) -> DataFrame:
+    """The given columns and the made ones, from a generator of one row: no filter on these moves below it and repeats the decoding."""
+    kept = [F.col(f"`{name}`") for name in given]
+    return df.select(*kept, F.inline(F.array(F.struct(*made)))) if made else df.select(*kept)
 
 
 def decode_images(changes: DataFrame, spec: TableSpec, image: Column | None = None,
@@ -119,25 +119,43 @@ def decode_images(changes: DataFrame, spec: TableSpec, image: Column | None = No
     """
     img = image_of() if image is None else image
     cols = [c for c in spec.columns if names is None or c.name in names]
-    plan = [(c.name, c, None) for c in cols]
-    return _decode_stages(changes.withColumn("_img", img), plan, with_errors, "decode_errors")
+    staged, typed, failed = _decode_stages(changes.withColumn("_img", img), [(c, field(F.col("_img"), c.name)) for c in cols])
+    made = [value.alias(c.name) for c, value in zip(cols, typed)]
+    if with_errors:
+        made.append(_failed_names([(c.name, fails) for c, fails in zip(cols, failed)]).alias("decode_errors"))
+    return _made_once(staged, [name for name in changes.columns if name != "_img"], made)
 
 
 def with_errors_by_table(changes: DataFrame, specs: dict[tuple[str, str], TableSpec],
                          image: Column | None = None, out: str = "decode_errors") -> DataFrame:
     """Add ``out`` for a mixed feed: names of failed fields of each row's declared table.
 
-    One pass over all tables: each decoder only looks at rows of its table.
-    Rows of undeclared tables get an empty array.
+    One pass over all tables. A row belongs to one table, so columns of
+    different tables that are decoded alike share a decoder. Rows of undeclared
+    tables get an empty array.
     """
     img = image_of() if image is None else image
-    plan = []
-    for (db, tbl), spec in sorted(specs.items()):
-        cond = (F.col("db") == db) & (F.col("tbl") == tbl)
+    tables, shared = sorted(specs.items()), {}
+    for number, (_, spec) in enumerate(tables):
+        alike = Counter()
         for c in spec.columns:
-            plan.append((f"_v{len(plan)}", c, cond))
-    return _decode_stages(changes.withColumn("_img", img), plan, with_errors=True, errors_col=out).drop(
-        *[name for name, _, _ in plan])
+            kind = (c.spark_type, c.wire_encoding, c.decimal_scale)
+            shared.setdefault((kind, alike[kind]), {})[number] = c
+            alike[kind] += 1
+    table, plan = F.lit(None).cast("int"), []
+    for number, ((db, tbl), _) in enumerate(tables):
+        table = F.when((F.col("db") == db) & (F.col("tbl") == tbl), F.lit(number)).otherwise(table)
+    for columns in shared.values():
+        raw = F.lit(None).cast("variant")
+        for number, c in columns.items():
+            raw = F.when(F.col("_table") == number, field(F.col("_img"), c.name)).otherwise(raw)
+        plan.append((next(iter(columns.values())), raw))
+    staged, _, failed = _decode_stages(changes.withColumn("_img", img).withColumn("_table", table), plan)
+    names = F.array().cast("array<string>")
+    for number, (_, spec) in enumerate(tables):
+        own = {columns[number]: fails for columns, fails in zip(shared.values(), failed) if number in columns}
+        names = F.when(F.col("_table") == number, _failed_names([(c.name, own[c]) for c in spec.columns])).otherwise(names)
+    return _made_once(staged, changes.columns, [names.alias(out)])
 
 
 def null_key_by_table(specs: dict[tuple[str, str], TableSpec], image: Column | None = None) -> Column:
