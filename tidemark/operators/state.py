@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.variant import field, present
+from tidemark.functions.variant import field
 from tidemark.session import checkpoint_root
 
 TIE_BREAK = ["landed_at", "topic", "kafka_partition", "log_offset"]
@@ -27,11 +27,10 @@ TIE_BREAK = ["landed_at", "topic", "kafka_partition", "log_offset"]
 
 def key_json(image: Column, keys: list[str]) -> Column:
     """JSON text of the key fields of an image; NULL if any is absent or JSON null."""
-    parts = [field(image, k) for k in keys]
     complete = F.lit(True)
-    for p in parts:
-        complete = complete & present(p)
-    return F.when(complete, F.to_json(F.struct(*[p.alias(k) for p, k in zip(parts, keys)])))
+    for k in keys:
+        complete = complete & field(image, k, type_="string").isNotNull()  # as text, a JSON null is NULL
+    return F.when(complete, F.to_json(F.struct(*[field(image, k).alias(k) for k in keys])))
 
 
 def keyed_entries(changes: DataFrame, keys, carry: list[str] | None = None,
