@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.test_operators import env, raw
 from tidemark.operators.records import decode_envelope
+from tidemark.sources.feed import stream_feed
+from tidemark.streaming.route import run_dedupe
 
 
 def test_filters_on_a_change_do_not_read_its_envelope_again(spark):
@@ -16,3 +18,18 @@ def test_filters_on_a_change_do_not_read_its_envelope_again(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("$.source.table") == 1
     assert [(r["seq"], r["op"], r["before"] is None, r["after"] is None) for r in found.orderBy("seq").collect()] == [
         (1, "c", True, False), (4, "d", False, True)]
+
+
+def test_remembered_events_are_kept_on_disk(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    for run in ("one", "two"):  # each event lands twice in the first run, and all of them land again in the second
+        records = [env("c", seq, after={"id": seq}) for seq in range(20)]
+        raw(spark, records * 2 if run == "one" else records).coalesce(1).write.parquet(str(tmp_path / "landing" / run))
+        query = run_dedupe(stream_feed(spark, str(tmp_path / "landing" / "*")), "1 hour", str(tmp_path / "out"),
+                           str(tmp_path / "checkpoint"), {"availableNow": True})
+        query.awaitTermination()
+    state = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert state and all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in state)
+    assert spark.conf.get(provider, None) == before
+    assert sorted(r["seq"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(20))
