@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.test_operators import env, raw
 from tidemark.operators.records import decode_envelope
 from tidemark.sources.feed import stream_feed
-from tidemark.streaming.route import run_dedupe
+from tidemark.streaming.route import run_dedupe, stored_near
 
 
 def test_filters_on_a_change_do_not_read_its_envelope_again(spark):
@@ -33,3 +33,9 @@ def test_remembered_events_are_kept_on_disk(spark, tmp_path):
     assert state and all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in state)
     assert spark.conf.get(provider, None) == before
     assert sorted(r["seq"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(20))
+
+
+def test_routing_compares_only_nearby_positions(spark):
+    written = spark.range(100_000).select(F.col("id").alias("seq"), F.lit(1).cast("long").alias("subscription_id"))
+    near = stored_near(written, written.where("seq in (5, 50000)"))
+    assert near.where("seq in (5, 50000)").count() == 2 and near.count() < 10_000
