@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from tests.test_operators import env, raw
-from tidemark.operators.records import decode_envelope
+from tidemark.operators.records import decode_envelope, may_name
 from tidemark.sources.feed import stream_feed
 from tidemark.streaming.route import run_dedupe, stored_near
 
@@ -20,6 +20,13 @@ def test_filters_on_a_change_do_not_read_its_envelope_again(spark):
         (1, "c", True, False), (4, "d", False, True)]
 
 
+def test_records_that_cannot_name_a_table_are_not_parsed(spark):
+    records = [env("c", 1, after={"id": 1}), env("c", 2, tbl="carts", after={"id": 2}), env("c", 3, after={"id": 3}).replace("orders", "\\u006frders"),
+               env("c", 4, tbl='a"b', after={"id": 4}), "42", None]
+    assert [r["seq"] for r in decode_envelope(may_name(raw(spark, records), "orders")).orderBy("seq").collect()] == [1, 3]
+    assert [r["seq"] for r in decode_envelope(may_name(raw(spark, records), 'a"b')).where(F.col("tbl") == 'a"b').collect()] == [4]
+
+
 def test_remembered_events_are_kept_on_disk(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)

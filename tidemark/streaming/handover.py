@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.records import decode_envelope
+from tidemark.operators.records import decode_envelope, may_name
 from tidemark.operators.state import keyed_entries, latest_per_key
 from tidemark.session import fresh_dir
 from tidemark.streaming.files import child_dirs, exists
@@ -93,7 +93,7 @@ def merge_changes(batch: DataFrame, batch_id: int, table: ChunkedTable, root: st
     done = progress(spark, root)
     if done.batch >= batch_id:
         return
-    own = decode_envelope(batch).where((F.col("db") == table.db) & (F.col("tbl") == table.tbl))
+    own = decode_envelope(may_name(batch, table.tbl)).where((F.col("db") == table.db) & (F.col("tbl") == table.tbl))
     keyed = keyed_entries(own, table.keys, with_truncates=True)
     is_truncate = F.col("op") == "t"
     places = F.when(is_truncate, F.sequence(F.lit(0), F.lit(table.chunks - 1))).otherwise(F.array(table.chunk_of(F.col("row_key"))))
