@@ -23,6 +23,7 @@ from tidemark.llm.mixing import mix_sources, mixed
 from tidemark.llm.near_duplicates import find_near_duplicates, without_near_duplicates
 from tidemark.llm.quality_rules import accepted, apply_policy, rule_ablation, rule_ledger
 from tidemark.llm.sharding import assign_shards, with_shards
+from tidemark.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, source string, record string, shard string"
 
@@ -163,6 +164,18 @@ def test_model_learns_words_beyond_the_most_frequent(spark):
     assert gain > 0.3, gain
 
 
+def test_words_hashed_together_are_told_apart():
+    # Made-up words of all lengths around the eight bytes that are hashed at a time.
+    rng = random.Random(3)
+    texts = [None, "", " \n\t", "a", "a\0 a", "\u00a0b É é", *(" ".join("".join(rng.choices("abC\0é", k=rng.choice([1, 2, 7, 8, 9, 40, 64, 65, 300])))
+                                                             for _ in range(60)) for _ in range(20))]
+    words = [word for text in texts for word in (text or "").encode().lower().split()]
+    hashes, endings, counts = hashed_words(texts)
+    assert counts.tolist() == [len((text or "").encode().split()) for text in texts]
+    assert endings.tolist() == [int.from_bytes(word[-2:], "little") for word in words]
+    assert len(set(words)) == len(set(hashes.tolist())) == len(set(zip(words, hashes.tolist())))
+
+
 def test_training_makes_one_copy_of_the_model_for_each_core(spark):
     context = spark.sparkContext
     docs = spark.range(400).repartition(5 * context.defaultParallelism).select(

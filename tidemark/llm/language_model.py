@@ -9,7 +9,8 @@ query is multiplied with the output vectors of all classes, and then with those
 of the units in the class. The most frequent words are classes of their own, the
 others share one with words of like endings.
 
-Training uses noise-contrastive estimation in numpy. Every core trains a copy
+Training uses noise-contrastive estimation in numpy. Runs of text share their
+embeddings, and words of one class their noise. Every core trains a copy
 on its own documents and the copies are averaged, weighted by words; each
 training document is used once. Scores are normalised over all units.
 """
@@ -28,10 +29,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tidemark.llm.common import map_columns, stage
-from tidemark.llm.words import lower_words
+from tidemark.llm.words import hashed_words
 
-#: Follows the last word of every text; white space is never part of a word.
-END = b"\n"
+#: Ending and hash of the token that follows the last word of every text; white space is never part of a word.
+END, END_HASH = ord("\n"), np.uint64(xxh3_64_intdigest(b"\n"))
 SMOOTHING = 0.1
 #: Words seen so often in training have a unit of their own. Endings (last two bytes) with a unit; one more has the others.
 LEAST_SEEN, ENDING_UNITS = 20, 64
@@ -40,16 +41,28 @@ HEADS, LEAST_CLASSES = 127, 64
 #: Words whose counts are sent to all tasks, and so most words with a unit of their own. The counts of all others are joined.
 COMMON_WORDS = 400_000
 PLACES, WIDTH = 4, 16
-ROUNDS, NOISE, WORD_NOISE, BATCH, RATE = 2, 32, 8, 2048, 0.1
+ROUNDS, NOISE, WORD_NOISE, BATCH, RATE = 2, 32, 32, 2048, 0.1
+#: Units that are learned in a run, words of a class that share their noise, and units that are scored at once.
+PIECE, GROUP, AT_ONCE = 32, 16, 256
+#: Characters whose words are looked up at once.
+AT_ONCE_CHARS = 1 << 20
 
 
-def word_hash(word: bytes) -> int:
-    value = xxh3_64_intdigest(word)
-    return value - (value >> 63 << 64)
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and ending of the words of all texts, each text followed by its end, and the number of tokens of each text."""
+    hashes, endings, counts = hashed_words(texts)
+    until = np.cumsum(counts)
+    return np.insert(hashes, until, END_HASH).view(np.int64), np.insert(endings, until, END), counts + 1
 
 
-def ending(word: bytes) -> int:
-    return int.from_bytes(word[-2:], "little")
+def portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, some AT_ONCE_CHARS characters at a time."""
+    begin, held = 0, 0
+    for end, text in enumerate(texts, 1):
+        held += len(text or "")
+        if held >= AT_ONCE_CHARS or end == len(texts):
+            yield texts[begin:end]
+            begin, held = end, 0
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -57,16 +70,17 @@ def count_words(training: DataFrame) -> DataFrame:
 
     def start():
         def compute(batch):
-            counts: dict[bytes, int] = {END: len(batch["text"])}
-            for text in batch["text"]:
-                for word in lower_words(text):
-                    counts[word] = counts.get(word, 0) + 1
-            return {"word": list(map(word_hash, counts)), "ending": list(map(ending, counts)),
-                    "n": list(counts.values())}
+            read = [tokens(texts)[:2] for texts in portions(batch["text"])]
+            words, endings = map(np.concatenate, zip(*read))
+            order = np.argsort(words)
+            words = words[order]
+            begins = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            return {"word": words[begins], "ending": endings[order[begins]].astype(np.int32),
+                    "n": np.diff(begins, append=len(words))}
         return compute
 
     counted = map_columns(training.select("text"), start, "word long, ending int, n long")
-    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).where("n > 0")
+    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
 class Layout:
@@ -141,37 +155,22 @@ class Vocabulary:
                    int(units[-1]), order >= own, logs[order], Layout(heads, shares[order]))
 
 
-class Lexicon(dict):
-    """Numbers the words that a task meets and keeps what is known of each in arrays."""
-
-    LIMIT = 400_000
+class Lexicon:
+    """Finds the rank of words among the common ones, -1 for others, and the unit of every word."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.rank = dict(zip(vocabulary.words.tolist(), range(len(vocabulary.words))))
-        self.hashes, self.units, self.ranks = (np.zeros(2 * self.LIMIT, np.int64) for _ in range(3))
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        if number == len(self.hashes):
-            self.hashes, self.units, self.ranks = (np.concatenate([a, np.zeros_like(a)])
-                                                   for a in (self.hashes, self.units, self.ranks))
-        value = word_hash(word)
-        rank = self.rank.get(value, -1)
-        own = 0 <= rank < len(self.vocabulary.own_units)
-        self.hashes[number], self.ranks[number] = value, rank
-        self.units[number] = (self.vocabulary.own_units[rank] if own
-                              else self.vocabulary.endings.get(ending(word), self.vocabulary.other))
-        return number
-
-    def numbers(self, text: str | None) -> np.ndarray:
-        """The words of a text and its end, by number; valid until the next call."""
-        if len(self) > self.LIMIT:
-            self.clear()
-        words = lower_words(text)
-        words.append(END)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self.order = np.argsort(vocabulary.words)
+        self.words = np.append(vocabulary.words[self.order], np.iinfo(np.int64).max)
+        self.order = np.append(self.order, -1)
+        self.own_units = np.append(vocabulary.own_units, -1)
+        self.ending_units = np.full(1 << 16, vocabulary.other)
+        self.ending_units[list(vocabulary.endings)] = list(vocabulary.endings.values())
+
+    def find(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.words, words)
+        ranks = np.where(self.words[at] == words, self.order[at], -1)
+        units = self.own_units[np.minimum(ranks, len(self.own_units) - 1)]
+        return ranks, np.where(units >= 0, units, self.ending_units[endings])
 
 
 class Model:
@@ -195,93 +194,150 @@ class Model:
             output[:, WIDTH] = np.log(shares)
         return model
 
-    def log10_probabilities(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of each unit after the PLACES units in its row of ``before``."""
-        query = np.ones((len(units), WIDTH + 1), np.float32)
-        query[:, :WIDTH] = sum(self.context[before[:, place]] * self.place[place] for place in range(PLACES))
+    def queries(self, seen: np.ndarray) -> np.ndarray:
+        """What the PLACES embeddings before each place add up to, for runs of embeddings; a one for the biases comes last."""
+        length = seen.shape[1] - PLACES
+        query = np.ones((len(seen), length, WIDTH + 1), np.float32)
+        query[..., :WIDTH] = sum(seen[:, PLACES - 1 - k:][:, :length] * self.place[k] for k in range(PLACES))
+        return query
+
+    def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Normalised log10 probability of each unit of the texts."""
+        run = joined(texts, self.layout.units)
+        goals = run[PLACES:]
+        real = np.flatnonzero(goals < self.layout.units)
+        query, units = self.queries(self.context.take(run, axis=0)[None])[0].take(real, axis=0), goals[real]
+        query *= np.float32(np.log2(np.e))  # powers of two are the fastest
         classes, found = self.layout.of(units), np.empty(len(units), np.float32)
-        for begin in range(0, len(units), BATCH):
-            part = slice(begin, begin + BATCH)
-            found[part] = _log_share(query[part] @ self.top.T, classes[part])
+        for begin in range(0, len(units), AT_ONCE):
+            part = slice(begin, begin + AT_ONCE)
+            found[part] = _log2_share(query[part], self.top, classes[part])
         order = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[order], np.arange(self.layout.heads, self.layout.classes + 1))
         for number, (begin, end) in enumerate(zip(ends, ends[1:]), self.layout.heads):
             block = self.layout.block(number)
-            for first in range(begin, end, BATCH):
-                rows = order[first:min(first + BATCH, end)]
-                found[rows] += _log_share(query[rows] @ self.word[block].T, units[rows] - block.start)
-        return found / np.float32(np.log(10))
+            for first in range(begin, end, AT_ONCE):
+                rows = order[first:min(first + AT_ONCE, end)]
+                found[rows] += _log2_share(query.take(rows, axis=0), self.word[block], units[rows] - block.start)
+        return found * np.float32(np.log10(2))
 
 
-def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Log of the share that the exponential of each row's own score has in the row."""
-    scores -= scores.max(axis=1)[:, None]
+def _log2_share(query: np.ndarray, outputs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log of the share that two to the power of each row's own score has in the row."""
+    scores = query @ outputs.T
+    if np.abs(query).max(axis=0) @ np.abs(outputs).max(axis=0) > 100:  # powers could leave the range of 32-bit numbers
+        scores -= scores.max(axis=1)[:, None]
     chosen = scores[np.arange(len(own)), own]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return chosen - np.log2(np.exp2(scores, out=scores) @ np.ones(len(outputs), np.float32))
 
 
 class Trainer:
-    """Noise-contrastive steps on one copy of the model, with rates that fall by parameter."""
+    """Noise-contrastive steps on one copy of the model, with rates that fall by parameter.
+
+    Texts are learned in runs of PIECE units, which share the embeddings before
+    them, and words within their class in groups, which share their noise.
+    """
 
     def __init__(self, layout: Layout, start: np.ndarray, seed: int):
         self.layout, self.model = layout, Model(layout, start.copy())
         self.squares = Model(layout, np.full(len(start), 1e-6, np.float32))
         self.log_noise = np.log(NOISE * layout.class_shares).astype(np.float32)
+        self.begins = np.arange(layout.heads, layout.units, layout.size)
+        self.ends = np.minimum(self.begins + layout.size, layout.units)
+        self.low = layout.until[self.begins] - layout.shares[self.begins]
+        self.mass = layout.until[self.ends - 1] - self.low
+        self.log_word_noise = np.zeros(layout.units, np.float32)
+        self.log_word_noise[layout.heads:] = np.log(
+            WORD_NOISE * layout.shares[layout.heads:] / np.repeat(self.mass, self.ends - self.begins))
         self.random = np.random.default_rng(seed)
 
-    def step(self, before: np.ndarray, units: np.ndarray) -> None:
-        m, n, classes = self.model, len(units), self.layout.of(units)
-        seen = m.context[before]
-        query = np.ones((n, WIDTH + 1), np.float32)
-        query[:, :WIDTH] = np.einsum("npw,pw->nw", seen, m.place)
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """Go over the texts once, in random order."""
+        run = joined(texts, self.layout.units)
+        run = np.append(run, np.full(-(len(run) - PLACES) % PIECE, self.layout.units))
+        pieces = np.lib.stride_tricks.sliding_window_view(run, PIECE + PLACES)[::PIECE]
+        pieces = pieces[self.random.permutation(len(pieces))]
+        query = self.model.queries(self.model.context.take(pieces, axis=0))
+        to_query = self.within(query.reshape(-1, WIDTH + 1), pieces[:, PLACES:].ravel()).reshape(query.shape)
+        for begin in range(0, len(pieces), BATCH // PIECE):
+            part = slice(begin, begin + BATCH // PIECE)
+            self.step(pieces[part], to_query[part])
+
+    def step(self, pieces: np.ndarray, to_query: np.ndarray) -> None:
+        """Learn the classes and what comes before them; ``to_query`` is how far the words would move each query."""
+        m, units = self.model, pieces[:, PLACES:].ravel()
+        seen, real = m.context.take(pieces, axis=0), units < self.layout.units
+        query = m.queries(seen).reshape(-1, WIDTH + 1) * real[:, None]
+        classes, n = self.layout.of(np.where(real, units, 0)), np.count_nonzero(real)
         noise = self.random.choice(self.layout.classes, NOISE, p=self.layout.class_shares)
-        up = _sigmoid(self.log_noise[classes] - np.einsum("nw,nw->n", query, m.top[classes]))
-        down = -_sigmoid(query @ m.top[noise].T - self.log_noise[noise])
-        to_query = up[:, None] * m.top[classes] + down @ m.top[noise]
-        tail = np.flatnonzero(units >= self.layout.heads)
-        words, steps = self.within(query[tail], units[tail], classes[tail])
-        to_query[tail] += np.einsum("nk,nkw->nw", steps, m.word[words])
-        to_query = to_query[:, :WIDTH]
-        self.change("top", np.concatenate([classes, noise]), np.concatenate([up[:, None] * query, down.T @ query]), n)
-        self.change("word", words.ravel(), (steps[:, :, None] * query[tail][:, None]).reshape(-1, WIDTH + 1), n)
-        self.change("context", before.ravel(), (to_query[:, None] * m.place).reshape(-1, WIDTH), n)
-        self.change("place", np.arange(PLACES), np.einsum("nw,npw->pw", to_query, seen), n)
-
-    def within(self, query: np.ndarray, units: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit and noise from its class, and how far the score of each is to move."""
-        layout = self.layout
-        begin = layout.heads + (classes - layout.heads) * layout.size
-        end = np.minimum(begin + layout.size, layout.units)
-        low = layout.until[begin] - layout.shares[begin]
-        mass = layout.until[end - 1] - low
-        drawn = np.searchsorted(layout.until, low[:, None] + mass[:, None] * self.random.random((len(units), WORD_NOISE)))
-        words = np.column_stack([units, np.clip(drawn, begin[:, None], end[:, None] - 1)])
-        scores = np.einsum("nw,nkw->nk", query, self.model.word[words]) - np.log(WORD_NOISE * layout.shares[words] / mass[:, None])
-        steps = -_sigmoid(scores)
-        steps[:, 0] += 1
-        return words, steps.astype(np.float32)
+        own, others = m.top.take(classes, axis=0), m.top.take(noise, axis=0)
+        up = _sigmoid(self.log_noise[classes] - np.einsum("nw,nw->n", query, own))[:, None]
+        down = -_sigmoid(query @ others.T - self.log_noise[noise])
+        self.change("top", np.append(classes, noise), np.concatenate([up * query, down.T @ query]), n)
+        moves = (((up * own + down @ others) * real[:, None]).reshape(to_query.shape) + to_query)[..., :WIDTH]
+        to_seen, to_place = np.zeros_like(seen), np.empty_like(m.place)
+        for k in range(PLACES):
+            before = slice(PLACES - 1 - k, PLACES - 1 - k + PIECE)
+            to_seen[:, before] += moves * m.place[k]
+            to_place[k] = np.einsum("ptw,ptw->w", moves, seen[:, before])
+        self.change("context", pieces.ravel(), to_seen.reshape(-1, WIDTH), n)
+        self.change("place", np.arange(PLACES), to_place, n)
+
+    def within(self, query: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Learn the words within their classes and return how far each query is to move."""
+        tail = np.flatnonzero((units >= self.layout.heads) & (units < self.layout.units))
+        blocks = (units[tail] - self.layout.heads) // self.layout.size
+        order = np.argsort(blocks, kind="stable")
+        counts = np.bincount(blocks, minlength=len(self.begins))
+        groups = -(-counts // GROUP)
+        place = np.arange(len(tail)) - np.repeat(np.cumsum(counts) - counts, counts)
+        # A group that is not full is filled up with an empty query, which moves nothing.
+        members = np.full((groups.sum(), GROUP), len(query))
+        members[np.repeat(np.cumsum(groups) - groups, counts) + place // GROUP, place % GROUP] = tail[order]
+        blocks = np.repeat(np.arange(len(groups)), groups)
+        drawn = np.searchsorted(self.layout.until, self.low[blocks, None]
+                                + self.mass[blocks, None] * self.random.random((len(blocks), WORD_NOISE)))
+        drawn = np.clip(drawn, self.begins[blocks, None], self.ends[blocks, None] - 1)
+        mixed = self.random.permutation(len(members))
+        members, drawn = members[mixed], drawn[mixed]
+        query, units = np.append(query, np.zeros((1, WIDTH + 1), np.float32), axis=0), np.append(units, self.layout.units - 1)
+        to_query, word = np.zeros_like(query), self.model.word
+        for begin in range(0, len(members), BATCH // GROUP):
+            rows, noise = members[begin:begin + BATCH // GROUP], drawn[begin:begin + BATCH // GROUP]
+            goals, asked = units[rows], query.take(rows, axis=0)
+            own, others = word.take(goals, axis=0), word.take(noise, axis=0)
+            up = _sigmoid(self.log_word_noise[goals] - np.einsum("gnw,gnw->gn", asked, own))[..., None]
+            down = -_sigmoid(asked @ others.transpose(0, 2, 1) - self.log_word_noise[noise][:, None])
+            to_query[rows] = up * own + down @ others
+            self.change("word", np.append(goals, noise), np.concatenate(
+                [(up * asked).reshape(-1, WIDTH + 1), (down.transpose(0, 2, 1) @ asked).reshape(-1, WIDTH + 1)]), BATCH)
+        return to_query[:-1]
 
     def change(self, name: str, rows: np.ndarray, steps: np.ndarray, n: int) -> None:
         """Move the rows of a parameter by the sums of their steps; only these rows are touched."""
-        order = np.argsort(rows, kind="stable")
-        begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        used, sums = rows[order[begins]], np.add.reduceat(steps[order], begins, axis=0) / n
-        squares = getattr(self.squares, name)
-        squares[used] += sums ** 2
-        getattr(self.model, name)[used] += RATE * sums / np.sqrt(squares[used])
+        order = np.argsort(rows)
+        rows = rows[order]
+        begins = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        counts = np.diff(begins, append=len(rows))
+        used, sums = rows[begins], steps.take(order[begins], axis=0)
+        if len(several := np.flatnonzero(counts > 1)):  # most rows have one step, which needs no adding up
+            held = counts[several]
+            sums[several] = np.add.reduceat(steps.take(order[np.repeat(counts > 1, counts)], axis=0), np.cumsum(held) - held, axis=0)
+        sums /= n
+        squares, parameter = getattr(self.squares, name), getattr(self.model, name)
+        total = squares.take(used, axis=0) + sums * sums
+        squares[used] = total
+        parameter[used] = parameter.take(used, axis=0) + RATE * sums / np.sqrt(total)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
 
 
-def contexts(texts: list[np.ndarray], units: int) -> np.ndarray:
-    """For every unit of the texts, the PLACES units before it; ``units`` stands before a text."""
+def joined(texts: list[np.ndarray], units: int) -> np.ndarray:
+    """The units of all texts in one array; PLACES times ``units``, which is no unit, stands before each."""
     pad = np.full(PLACES, units, np.int64)
-    flat = np.concatenate([part for text in texts for part in (pad, text)])
-    own = np.concatenate([np.arange(len(text)) for text in texts])
-    begin = np.repeat(np.cumsum([0, *(len(text) + PLACES for text in texts[:-1])]) + PLACES, [len(t) for t in texts])
-    return flat[(begin + own)[:, None] - np.arange(1, PLACES + 1)]
+    return np.concatenate([part for text in texts for part in (pad, text)])
 
 
 PARTS = ("context", "place", "top", "word")
@@ -313,24 +369,21 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
         def run(batches, given=given, number=number):
             vocabulary = cloudpickle.loads(shared.value)
-            lexicon, seen, held = Lexicon(vocabulary), 0, []
+            lexicon, seen, waiting, held = Lexicon(vocabulary), 0, 0, []
             trainer = Trainer(vocabulary.layout, given.value, number)
 
-            def learn():
-                before, units = contexts(held, vocabulary.layout.units), np.concatenate(held)
-                order = trainer.random.permutation(len(units))
-                for begin in range(0, len(order), BATCH):
-                    trainer.step(before[order[begin:begin + BATCH]], units[order[begin:begin + BATCH]])
-                held.clear()
-
             for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    held.append(lexicon.units[lexicon.numbers(text)])
-                    seen += len(held[-1])
-                    if sum(map(len, held)) >= 64 * BATCH:
-                        learn()
+                for texts in portions(batch.column("text").to_pylist()):
+                    words, endings, counts = tokens(texts)
+                    seen += len(words)
+                    for units in np.split(lexicon.find(words, endings)[1], np.cumsum(counts)[:-1]):
+                        held.append(units)
+                        waiting += len(units)
+                        if waiting >= 8 * BATCH:
+                            trainer.learn(held)
+                            held, waiting = [], 0
             if held:
-                learn()
+                trainer.learn(held)
             yield from changed_rows(trainer.model, Model(vocabulary.layout, given.value), seen)
 
         part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
@@ -359,29 +412,18 @@ def score_common(docs: DataFrame, vocabulary: Vocabulary, flat: np.ndarray) -> D
 
         def compute(batch):
             out = {name: [] for name in ("n_tokens", "n_common", "base_log", "model_log", "rare")}
-            held = []
-
-            def predict():
-                if held:
-                    begins = np.cumsum([0, *map(len, held[:-1])])
-                    found = model.log10_probabilities(contexts(held, model.layout.units), np.concatenate(held))
-                    for predicted in np.add.reduceat(found.astype(float), begins).tolist():
-                        out["model_log"].append(predicted + within[len(out["model_log"])])
-                    held.clear()
-
-            within = []
-            for text in batch["text"]:
-                numbers = lexicon.numbers(text)
-                ranks, units = lexicon.ranks[numbers], lexicon.units[numbers]
-                within.append(float(logs[ranks[vocabulary.grouped[units]]].sum() - vocabulary.unit_logs[units].sum()))
-                out["n_tokens"].append(len(numbers))
-                out["n_common"].append(int((ranks >= 0).sum()))
-                out["base_log"].append(float(logs[ranks].sum()))
-                out["rare"].append(lexicon.hashes[numbers[ranks < 0]])
-                held.append(units)
-                if sum(map(len, held)) >= 64 * BATCH:
-                    predict()
-            predict()
+            for texts in portions(batch["text"]):
+                words, endings, counts = tokens(texts)
+                ranks, units = lexicon.find(words, endings)
+                ends = np.cumsum(counts)
+                begins, is_rare = ends - counts, ranks < 0
+                within = np.where(vocabulary.grouped[units], logs[ranks], 0) - vocabulary.unit_logs[units]
+                found = model.log10_probabilities(np.split(units, ends[:-1])) + within
+                out["n_tokens"] += counts.tolist()
+                out["n_common"] += np.add.reduceat(~is_rare, begins, dtype=np.int64).tolist()
+                out["base_log"] += np.add.reduceat(logs[ranks], begins).tolist()
+                out["model_log"] += np.add.reduceat(found, begins).tolist()
+                out["rare"] += np.split(words[is_rare], np.cumsum(np.add.reduceat(is_rare, begins, dtype=np.int64))[:-1])
             return {"doc_id": batch["doc_id"], "held_out": batch["held_out"], **out}
         return compute
 
