@@ -302,15 +302,15 @@ class Trainer:
         members, drawn = members[mixed], drawn[mixed]
         query, units = np.append(query, np.zeros((1, WIDTH + 1), np.float32), axis=0), np.append(units, self.layout.units - 1)
         to_query, word = np.zeros_like(query), self.model.word
-        for begin in range(0, len(members), BATCH // GROUP):
-            rows, noise = members[begin:begin + BATCH // GROUP], drawn[begin:begin + BATCH // GROUP]
+        for begin in range(0, len(members), BATCH // 4 // GROUP):
+            rows, noise = members[begin:begin + BATCH // 4 // GROUP], drawn[begin:begin + BATCH // 4 // GROUP]
             goals, asked = units[rows], query.take(rows, axis=0)
             own, others = word.take(goals, axis=0), word.take(noise, axis=0)
             up = _sigmoid(self.log_word_noise[goals] - np.einsum("gnw,gnw->gn", asked, own))[..., None]
             down = -_sigmoid(asked @ others.transpose(0, 2, 1) - self.log_word_noise[noise][:, None])
             to_query[rows] = up * own + down @ others
             self.change("word", np.append(goals, noise), np.concatenate(
-                [(up * asked).reshape(-1, WIDTH + 1), (down.transpose(0, 2, 1) @ asked).reshape(-1, WIDTH + 1)]), BATCH)
+                [(up * asked).reshape(-1, WIDTH + 1), (down.transpose(0, 2, 1) @ asked).reshape(-1, WIDTH + 1)]), BATCH // 4)
         return to_query[:-1]
 
     def change(self, name: str, rows: np.ndarray, steps: np.ndarray, n: int) -> None:
